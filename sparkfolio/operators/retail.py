@@ -274,8 +274,33 @@ def _score(x: Column, cuts: list[float], recent_high: bool) -> Column:
     return (F.lit(5) - below) if recent_high else (F.lit(1) + below)
 
 
+# Largest number of distinct values the single-pass exact percentile may hold
+# in one aggregation buffer; above it the bucketed exact quantiles are used.
+PERCENTILE_BUFFER_MAX = 1_000_000
+
+
+def quantile_cuts(df: DataFrame, cols: list[str], probs: list[float]) -> dict[str, list[float | None]]:
+    """Exact interpolated quantiles of several columns.
+
+    A first pass estimates each column's distinct count; columns that fit
+    the buffer bound are answered by one ``percentile`` aggregate (it keeps a
+    value -> count map), the rest by ``exact_quantiles``.
+    """
+    est = df.agg(*[F.approx_count_distinct(c).alias(c) for c in cols]).first()
+    small = [c for c in cols if (est[c] or 0) <= PERCENTILE_BUFFER_MAX]
+    out: dict[str, list[float | None]] = {}
+    if small:
+        arr = F.array(*[F.lit(p) for p in probs])
+        r = df.agg(*[F.percentile(F.col(c).cast("double"), arr).alias(c) for c in small]).first()
+        out.update({c: list(r[c]) if r[c] is not None else [None] * len(probs) for c in small})
+    for c in cols:
+        if c not in out:
+            out[c] = exact_quantiles(df, c, probs)
+    return out
+
+
 def rfm_scores(rfm: DataFrame, probs: tuple[float, ...] = (0.2, 0.4, 0.6, 0.8)) -> DataFrame:
-    cuts = {c: exact_quantiles(rfm, c, list(probs)) for c in ("recency_days", "frequency", "monetary_vnd")}
+    cuts = quantile_cuts(rfm, ["recency_days", "frequency", "monetary_vnd"], list(probs))
     s = rfm.withColumns({
         "r_score": _score(F.col("recency_days"), cuts["recency_days"], True).cast("int"),
         "f_score": _score(F.col("frequency"), cuts["frequency"], False).cast("int"),
