@@ -196,15 +196,19 @@ def corr_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
                 F.covar_samp(xa, xb).alias(f"c{k}"),
                 F.var_samp(F.when(both, xa)).alias(f"va{k}"),
                 F.var_samp(F.when(both, xb)).alias(f"vb{k}"),
+                # Zero variance is decided exactly (min == max), not by the
+                # floating-point variance, which can be a tiny nonzero value.
+                (F.min(F.when(both, xa)) < F.max(F.when(both, xa))).alias(f"ua{k}"),
+                (F.min(F.when(both, xb)) < F.max(F.when(both, xb))).alias(f"ub{k}"),
             ]
             r = F.when(
-                (F.col(f"n{k}") >= 2) & (F.col(f"va{k}") > 0) & (F.col(f"vb{k}") > 0),
+                (F.col(f"n{k}") >= 2) & F.col(f"ua{k}") & F.col(f"ub{k}"),
                 F.col(f"c{k}") / F.sqrt(F.col(f"va{k}") * F.col(f"vb{k}")),
             )
             if i == j:
                 r = F.when(r.isNotNull(), F.lit(1.0))
             else:
-                r = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r))
+                r = F.when(r.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
             pairs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r")))
             if i != j:
                 pairs.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), r.alias("r")))
@@ -232,14 +236,14 @@ def target_correlation(df: DataFrame, cols: list[str], target: str) -> DataFrame
         aggs += [
             F.count(F.when(both, 1)).alias(f"n{i}"), F.covar_samp(x, y).alias(f"c{i}"),
             F.var_samp(F.when(both, x)).alias(f"va{i}"), F.var_samp(F.when(both, y)).alias(f"vb{i}"),
+            (F.min(F.when(both, x)) < F.max(F.when(both, x))).alias(f"ua{i}"),
+            (F.min(F.when(both, y)) < F.max(F.when(both, y))).alias(f"ub{i}"),
         ]
-        r = F.when(
-            (F.col(f"n{i}") >= 2) & (F.col(f"va{i}") > 0) & (F.col(f"vb{i}") > 0),
-            F.col(f"c{i}") / F.sqrt(F.col(f"va{i}") * F.col(f"vb{i}")),
-        )
-        r = F.lit(1.0) if c == target else F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r))
+        ok = (F.col(f"n{i}") >= 2) & F.col(f"ua{i}") & F.col(f"ub{i}")
+        r = F.when(ok, F.col(f"c{i}") / F.sqrt(F.col(f"va{i}") * F.col(f"vb{i}")))
+        r = F.when(r.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
         if c == target:
-            r = F.when((F.col(f"n{i}") >= 2) & (F.col(f"va{i}") > 0), F.lit(1.0))
+            r = F.when(ok, F.lit(1.0))
         rows.append(F.struct(F.lit(c).alias("column"), r.cast("double").alias("r")))
     long = df.agg(*aggs).select(_stack(rows).alias("s")).select("s.column", "s.r")
     # At most a few dozen rows: the rank window runs on a tiny table.
