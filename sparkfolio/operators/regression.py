@@ -318,8 +318,13 @@ def predict_wide(df: DataFrame, features: list[str], degree: int, b: float, w, o
     return df.mapInPandas(score, schema)
 
 
+# Wider models are scored in Arrow batches: a sum of hundreds of products
+# overflows the 64 KB method limit of whole-stage code generation.
+SQL_PREDICT_MAX = 60
+
+
 def predict(df: DataFrame, features: list[str], degree: int, b: float, w, out: str = "predicted") -> DataFrame:
-    if n_terms(len(features), degree) <= 400:
+    if n_terms(len(features), degree) <= SQL_PREDICT_MAX:
         return df.withColumn(out, poly_predictor(features, degree, b, w))
     return predict_wide(df, features, degree, b, w, out)
 

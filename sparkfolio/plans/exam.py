@@ -228,12 +228,25 @@ class ExamContext:
         names = self.feature_names
         rb, rw = regression.solve_ridge(self.train_moments, self.ridge_alpha)
         _, lb, lw = self.lasso
-        return df.withColumns({
+        d = df.withColumns({
             "p_linear": regression.linear_predictor(names, *self.ols),
             "p_ridge": regression.linear_predictor(names, rb, rw),
             "p_lasso": regression.linear_predictor(names, lb, lw),
-            "p_poly2": regression.poly_predictor(names, 2, *self.poly2),
         })
+        return regression.predict(d, names, 2, *self.poly2, out="p_poly2")
+
+    @cached_property
+    def valid_residuals(self) -> DataFrame:
+        """Validation residuals of the linear and degree-2 models in long
+        form, written once because every diagnostic re-reads them."""
+        valid = self.scaled.filter(F.col("split") == "valid")
+        d = valid.withColumn("_lin", regression.linear_predictor(self.feature_names, *self.ols))
+        d = regression.predict(d, self.feature_names, 2, *self.poly2, out="_poly")
+        long = d.select(KEY, "_h", "_hb", F.explode(F.array(
+            F.struct(F.lit("linear").alias("model"), (F.col(TARGET) - F.col("_lin")).alias("e")),
+            F.struct(F.lit("poly2").alias("model"), (F.col(TARGET) - F.col("_poly")).alias("e")),
+        )).alias("m")).select(KEY, "_h", "_hb", "m.model", "m.e")
+        return materialize(long, "exam-residuals")
 
 
 def context(spark: SparkSession, base: str) -> ExamContext:
@@ -425,10 +438,8 @@ def exam_regression_metrics(spark: SparkSession, base: str) -> DataFrame:
 def exam_holdout_evaluation(spark: SparkSession, base: str) -> DataFrame:
     ctx = context(spark, base)
     test = ctx.scaled.filter(F.col("split") == "test")
-    d = test.withColumns({
-        "linear": regression.linear_predictor(ctx.feature_names, *ctx.ols),
-        "poly2": regression.poly_predictor(ctx.feature_names, 2, *ctx.poly2),
-    })
+    d = test.withColumn("linear", regression.linear_predictor(ctx.feature_names, *ctx.ols))
+    d = regression.predict(d, ctx.feature_names, 2, *ctx.poly2, out="poly2")
     long = d.select(TARGET, F.explode(F.array(
         F.struct(F.lit("linear").alias("model"), F.col("linear").alias("pred")),
         F.struct(F.lit("poly2").alias("model"), F.col("poly2").alias("pred")),
@@ -546,9 +557,15 @@ def score_with_state(raw: DataFrame, state: SavedModel, degree: int = 2) -> Data
     """Fill, cap, encode, scale and expand with saved state only; unknown
     levels encode as null, which makes the prediction null."""
     enc = encode(canonical_rows(raw), state.prep)
-    scaled = features.apply_scaler(enc, state.scaler)
-    pred = regression.poly_predictor(state.prep.feature_names, degree, state.intercept, state.coefficients)
-    return scaled.select(KEY, pred.cast("double").alias("predicted"))
+    names = state.prep.feature_names
+    scaled = features.apply_scaler(enc, state.scaler).select(KEY, *names)
+    complete = F.lit(True)
+    for c in names:
+        complete = complete & F.col(c).isNotNull()
+    known = scaled.filter(complete).withColumns({c: F.col(c).cast("double") for c in names})
+    scored = regression.predict(known, names, degree, state.intercept, state.coefficients, out="predicted")
+    missing = scaled.filter(~complete).select(KEY, F.lit(None).cast("double").alias("predicted"))
+    return scored.select(KEY, F.col("predicted").cast("double")).unionByName(missing)
 
 
 def exam_score_scoring(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
@@ -566,16 +583,7 @@ def exam_score_scoring(spark: SparkSession, base: str, state_dir: str | None = N
 # --- residual diagnostics ------------------------------------------------
 
 def _valid_residuals(ctx: ExamContext) -> DataFrame:
-    """Validation rows with residuals of both models, in long form."""
-    valid = ctx.scaled.filter(F.col("split") == "valid")
-    d = valid.withColumns({
-        "linear": F.col(TARGET) - regression.linear_predictor(ctx.feature_names, *ctx.ols),
-        "poly2": F.col(TARGET) - regression.poly_predictor(ctx.feature_names, 2, *ctx.poly2),
-    })
-    return d.select(KEY, "_h", "_hb", F.explode(F.array(
-        F.struct(F.lit("linear").alias("model"), F.col("linear").alias("e")),
-        F.struct(F.lit("poly2").alias("model"), F.col("poly2").alias("e")),
-    )).alias("m")).select(KEY, "_h", "_hb", "m.model", "m.e")
+    return ctx.valid_residuals
 
 
 def exam_residual_histogram(spark: SparkSession, base: str) -> DataFrame:
