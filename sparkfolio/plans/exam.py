@@ -664,3 +664,26 @@ def exam_ingest(spark: SparkSession, base: str, out_dir: str | None = None) -> D
         bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
         return spark.read.parquet(f"{out_dir}/clean")
     return good
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ---
+
+_NUMERIC_UNION = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", {c}::DOUBLE AS x FROM exam_records" for c in EXAM_NUMERIC)
+
+DESCRIBE_SQL = f"""
+SELECT "column", count(x)::BIGINT AS count, avg(x) AS mean,
+  CASE WHEN count(x) >= 2 THEN stddev_samp(x) END AS std, min(x) AS min,
+  quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50, quantile_cont(x, 0.75) AS q75, max(x) AS max
+FROM ({_NUMERIC_UNION}) GROUP BY "column"
+"""
+
+_DEDUP_NUMERIC_UNION = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", {c}::DOUBLE AS x FROM (SELECT DISTINCT ON (record_id) * FROM exam_records)"
+    for c in EXAM_NUMERIC)
+
+IQR_FENCES_SQL = f"""
+SELECT "column", q1, q3, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper
+FROM (SELECT "column", quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3
+      FROM ({_DEDUP_NUMERIC_UNION}) GROUP BY "column")
+"""

@@ -44,3 +44,36 @@ def snapshot_restore(spark: SparkSession, base: str, old: dt.date = OLD_SNAPSHOT
 def gold_sale_posting(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return inventory.post_sales(t.stock_moves, t.item_snapshots)
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ---
+
+STOCK_BALANCE_ASOF_SQL = """
+SELECT sku, sum(qty)::BIGINT AS qty_on_hand, sum(qty * weight_mg)::BIGINT AS weight_on_hand_mg,
+  max(moved_at) AS last_move_at, count(*)::BIGINT AS moves
+FROM (SELECT DISTINCT ON (move_id) * FROM stock_moves)
+WHERE moved_at <= TIMESTAMPTZ '2025-12-01 00:00:00+00'
+GROUP BY sku
+"""
+
+STOCK_VALUATION_SQL = """
+SELECT karat, status, count(DISTINCT sku)::BIGINT AS items, sum(weight_mg)::BIGINT AS weight_mg,
+  sum(price_vnd)::BIGINT AS value_vnd
+FROM item_snapshots WHERE snap_date = (SELECT max(snap_date) FROM item_snapshots)
+GROUP BY karat, status
+"""
+
+SNAPSHOT_DELTA_SQL = """
+WITH o AS (SELECT * FROM item_snapshots WHERE snap_date = DATE '2025-11-29'),
+n AS (SELECT * FROM item_snapshots WHERE snap_date = DATE '2025-11-30')
+SELECT coalesce(n.sku, o.sku) AS sku,
+  CASE WHEN o.sku IS NULL THEN 'insert' WHEN n.sku IS NULL THEN 'delete' ELSE 'update' END AS change,
+  n.item_name, n.karat, n.weight_mg, n.price_vnd, n.status, n.shelf,
+  o.item_name AS old_item_name, o.karat AS old_karat, o.weight_mg AS old_weight_mg, o.price_vnd AS old_price_vnd,
+  o.status AS old_status, o.shelf AS old_shelf
+FROM n FULL OUTER JOIN o ON n.sku = o.sku
+WHERE o.sku IS NULL OR n.sku IS NULL
+   OR n.item_name IS DISTINCT FROM o.item_name OR n.karat IS DISTINCT FROM o.karat
+   OR n.weight_mg IS DISTINCT FROM o.weight_mg OR n.price_vnd IS DISTINCT FROM o.price_vnd
+   OR n.status IS DISTINCT FROM o.status OR n.shelf IS DISTINCT FROM o.shelf
+"""

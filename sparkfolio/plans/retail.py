@@ -87,3 +87,96 @@ def rfm_segment_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def patron_clean(spark: SparkSession, base: str) -> DataFrame:
     return retail.clean_patrons(Tables(spark, base).patrons)
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ---
+
+# Current receipt versions with canonical channel and payment.
+RECEIPT_CURRENT_SQL = """
+SELECT receipt_id, patron_id, shop_id,
+  CASE replace(replace(lower(trim(channel)), '-', ''), ' ', '')
+    WHEN 'takeaway' THEN 'Take-away' WHEN 'instore' THEN 'In-store' WHEN 'delivery' THEN 'Delivery' END AS channel,
+  CASE replace(replace(lower(trim(payment_method)), '-', ''), ' ', '')
+    WHEN 'cash' THEN 'Cash' WHEN 'card' THEN 'Card' WHEN 'ewallet' THEN 'E-wallet' WHEN 'voucher' THEN 'Voucher' END
+    AS payment_method,
+  status, ordered_at, updated_at, ingested_at
+FROM (SELECT *, row_number() OVER (PARTITION BY receipt_id ORDER BY updated_at DESC) AS rn FROM receipts)
+WHERE rn = 1
+"""
+
+# Lines of current paid receipts with sales, cost and profit.
+SALES_FACT_SQL = f"""
+WITH cur AS ({RECEIPT_CURRENT_SQL}),
+lines AS (SELECT DISTINCT * FROM receipt_lines)
+SELECT l.receipt_id, l.line_no, c.ordered_at, c.shop_id, s.shop_name, c.channel,
+  coalesce(c.payment_method, 'Unknown') AS payment_method, c.patron_id,
+  CASE lower(trim(p.tier)) WHEN 'silver' THEN 'Silver' WHEN 'gold' THEN 'Gold' WHEN 'platinum' THEN 'Platinum' END AS tier,
+  CASE WHEN lower(trim(p.gender)) IN ('male', 'm', 'nam') THEN 'Male'
+       WHEN lower(trim(p.gender)) IN ('female', 'f', 'nữ') THEN 'Female' END AS gender,
+  l.product_id, pr.product_name, pr.category, l.quantity,
+  coalesce(l.unit_price_vnd, pr.unit_price_vnd) AS unit_price_vnd,
+  round(l.quantity::DECIMAL(12,0) * coalesce(l.unit_price_vnd, pr.unit_price_vnd)::DECIMAL(18,0)
+        * (1 - coalesce(l.discount_pct, 0)::DECIMAL(10,6)), 0)::BIGINT AS sales_vnd,
+  (l.quantity * pr.unit_cost_vnd)::BIGINT AS cost_vnd
+FROM lines l
+JOIN cur c ON c.receipt_id = l.receipt_id AND c.status = 'paid'
+JOIN products pr ON pr.product_id = l.product_id
+LEFT JOIN shops s ON s.shop_id = c.shop_id
+LEFT JOIN patrons p ON p.patron_id = c.patron_id
+WHERE l.quantity > 0
+"""
+
+SALES_KPIS_SQL = f"""
+SELECT count(DISTINCT shop_id)::BIGINT AS stores, count(DISTINCT receipt_id)::BIGINT AS orders,
+  sum(sales_vnd)::BIGINT AS sales_vnd, sum(sales_vnd - cost_vnd)::BIGINT AS profit_vnd,
+  sum(quantity)::BIGINT AS quantity
+FROM ({SALES_FACT_SQL})
+"""
+
+CHANNEL_SHARE_SQL = f"""
+SELECT channel, sum(sales_vnd)::BIGINT AS sales_vnd,
+  100.0 * sum(sales_vnd) / sum(sum(sales_vnd)) OVER () AS share_pct
+FROM ({SALES_FACT_SQL}) GROUP BY channel
+"""
+
+PRODUCT_PERFORMANCE_SQL = f"""
+SELECT product_id, any_value(product_name) AS product_name, any_value(category) AS category,
+  sum(quantity)::BIGINT AS quantity, sum(sales_vnd)::BIGINT AS sales_vnd,
+  sum(sales_vnd - cost_vnd)::BIGINT AS profit_vnd
+FROM ({SALES_FACT_SQL}) GROUP BY product_id
+"""
+
+MONTHLY_TREND_SQL = f"""
+WITH m AS (
+  SELECT date_trunc('month', (ordered_at AT TIME ZONE 'UTC'))::DATE AS month, sum(sales_vnd)::BIGINT AS sales_vnd,
+    sum(quantity)::BIGINT AS quantity, count(DISTINCT receipt_id)::BIGINT AS orders
+  FROM ({SALES_FACT_SQL}) GROUP BY 1)
+SELECT m.month, m.sales_vnd, m.quantity, m.orders,
+  CASE WHEN p.sales_vnd <> 0 THEN 100.0 * (m.sales_vnd - p.sales_vnd) / p.sales_vnd END AS sales_change_pct
+FROM m LEFT JOIN m p ON p.month = (m.month - INTERVAL 1 MONTH)::DATE
+"""
+
+CATEGORY_LEADERS_SQL = f"""
+WITH c AS (SELECT category, sum(sales_vnd)::BIGINT AS sales_vnd, sum(sales_vnd - cost_vnd)::BIGINT AS profit_vnd
+           FROM ({SALES_FACT_SQL}) GROUP BY category)
+SELECT category, sales_vnd, profit_vnd,
+  CASE WHEN sales_vnd <> 0 THEN 100.0 * profit_vnd / sales_vnd END AS margin_pct,
+  rank() OVER (ORDER BY sales_vnd DESC)::INT AS sales_rank,
+  rank() OVER (ORDER BY CASE WHEN sales_vnd <> 0 THEN 100.0 * profit_vnd / sales_vnd END DESC NULLS LAST)::INT
+    AS margin_rank
+FROM c
+"""
+
+CHANNEL_CATEGORY_MATRIX_SQL = f"""
+WITH f AS ({SALES_FACT_SQL}),
+r AS (SELECT category,
+        coalesce(sum(sales_vnd) FILTER (WHERE channel = 'Delivery'), 0)::BIGINT AS delivery_vnd,
+        coalesce(sum(sales_vnd) FILTER (WHERE channel = 'In-store'), 0)::BIGINT AS in_store_vnd,
+        coalesce(sum(sales_vnd) FILTER (WHERE channel = 'Take-away'), 0)::BIGINT AS take_away_vnd
+      FROM f GROUP BY category)
+SELECT category, delivery_vnd, in_store_vnd, take_away_vnd,
+  (delivery_vnd + in_store_vnd + take_away_vnd)::BIGINT AS total_vnd FROM r
+UNION ALL
+SELECT 'Total', sum(delivery_vnd)::BIGINT, sum(in_store_vnd)::BIGINT, sum(take_away_vnd)::BIGINT,
+  sum(delivery_vnd + in_store_vnd + take_away_vnd)::BIGINT FROM r
+"""
