@@ -494,13 +494,13 @@ def exam_model_comparison(ctx: ExamContext) -> DataFrame:
 def exam_model_training(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Fit all models; with ``out_dir``, also write the split assignment,
     the fitted state and the comparison table there."""
+    from sparkfolio.session import scratch_path
     ctx = context(spark, base)
-    comparison = exam_model_comparison(ctx)
-    if out_dir:
-        save_state(ctx, out_dir)
-        ctx.split.select(KEY, "split").write.mode("overwrite").parquet(f"{out_dir}/split")
-        comparison.write.mode("overwrite").parquet(f"{out_dir}/comparison")
-    return comparison
+    out_dir = out_dir or scratch_path(spark, "exam-models")
+    save_state(ctx, out_dir)
+    ctx.split.select(KEY, "split").write.mode("overwrite").parquet(f"{out_dir}/split")
+    exam_model_comparison(ctx).write.mode("overwrite").parquet(f"{out_dir}/comparison")
+    return spark.read.parquet(f"{out_dir}/comparison")
 
 
 # --- saved state and scoring ---------------------------------------------
@@ -656,14 +656,15 @@ def ingest(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def exam_ingest(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Validate raw records; with ``out_dir``, overwrite ``clean`` and
-    ``quarantine`` there (a re-run gives the same tables)."""
+    """Validate raw records and overwrite ``clean`` and ``quarantine`` under
+    ``out_dir`` (a fresh shared folder by default); a re-run on the same
+    input gives the same tables."""
+    from sparkfolio.session import scratch_path
+    out_dir = out_dir or scratch_path(spark, "exam-ingest")
     good, bad = ingest(load(spark, base))
-    if out_dir:
-        good.write.mode("overwrite").parquet(f"{out_dir}/clean")
-        bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-        return spark.read.parquet(f"{out_dir}/clean")
-    return good
+    good.write.mode("overwrite").parquet(f"{out_dir}/clean")
+    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return spark.read.parquet(f"{out_dir}/clean")
 
 
 # --- reference SQL (DuckDB, tables registered as views under their names) ---

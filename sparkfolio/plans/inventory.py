@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfolio.operators import inventory
+from sparkfolio.plans.publish import write_table
 from sparkfolio.sources.tables import Tables
 
 DEFAULT_AS_OF = dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc)
@@ -16,8 +17,9 @@ OLD_SNAPSHOT = dt.date(2025, 11, 29)
 NEW_SNAPSHOT = dt.date(2025, 11, 30)
 
 
-def stock_ledger(spark: SparkSession, base: str) -> DataFrame:
-    return inventory.ledger(Tables(spark, base).stock_moves)
+def stock_ledger(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write the ledger table (deduplicated moves with running balances)."""
+    return write_table(inventory.ledger(Tables(spark, base).stock_moves), "stock-ledger", out_dir)
 
 
 def stock_balance_asof(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -32,11 +34,19 @@ def _snap(spark: SparkSession, base: str, d: dt.date) -> DataFrame:
     return Tables(spark, base).item_snapshots.filter(F.col("snap_date") == F.lit(d))
 
 
-def snapshot_delta(spark: SparkSession, base: str, old: dt.date = OLD_SNAPSHOT, new: dt.date = NEW_SNAPSHOT) -> DataFrame:
+def delta_between(spark: SparkSession, base: str, old: dt.date = OLD_SNAPSHOT, new: dt.date = NEW_SNAPSHOT) -> DataFrame:
     return inventory.snapshot_delta(_snap(spark, base, old), _snap(spark, base, new))
 
 
+def snapshot_delta(spark: SparkSession, base: str, old: dt.date = OLD_SNAPSHOT, new: dt.date = NEW_SNAPSHOT,
+                   out_dir: str | None = None) -> DataFrame:
+    """Write the delta between two snapshots as an incremental backup."""
+    return write_table(delta_between(spark, base, old, new), "snapshot-delta", out_dir)
+
+
 def snapshot_restore(spark: SparkSession, base: str, old: dt.date = OLD_SNAPSHOT, new: dt.date = NEW_SNAPSHOT) -> DataFrame:
+    """Restore the newer snapshot from the older full snapshot plus the
+    incremental backup written by ``snapshot_delta``."""
     delta = snapshot_delta(spark, base, old, new)
     return inventory.apply_delta(_snap(spark, base, old), delta, new)
 

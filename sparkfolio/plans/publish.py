@@ -36,3 +36,17 @@ def read_published(spark: SparkSession, table_dir: str, version: int | None = No
         raise FileNotFoundError(f"no committed version under {table_dir}")
     v = versions[-1] if version is None else version
     return spark.read.parquet(f"{table_dir}/v={v}")
+
+
+def write_table(df: DataFrame, name: str, out_dir: str | None = None, partition_by: list[str] | None = None) -> DataFrame:
+    """Overwrite ``out_dir`` (or a fresh folder under the shared checkpoint
+    root) with ``df`` and return the written table."""
+    from sparkfolio.session import scratch_path
+    spark = df.sparkSession
+    path = out_dir or scratch_path(spark, name)
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
+    out = spark.read.parquet(path)
+    return out.select(*df.columns) if partition_by else out

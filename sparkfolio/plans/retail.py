@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkfolio.functions import canon
 from sparkfolio.operators import retail
-from sparkfolio.plans.publish import publish, read_published
+from sparkfolio.plans.publish import committed_versions, publish, read_published, write_table
 from sparkfolio.sources.tables import Tables
 
 
@@ -19,74 +20,114 @@ def fact_and_quarantine(spark: SparkSession, base: str) -> tuple[DataFrame, Data
     return retail.sales_fact(t.receipts, t.receipt_lines, t.products, t.shops, t.patrons)
 
 
-def sales_fact_build(spark: SparkSession, base: str) -> DataFrame:
+def sales_fact(spark: SparkSession, base: str) -> DataFrame:
     return fact_and_quarantine(spark, base)[0]
 
 
+def sales_fact_build(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Build the fact, write it (by month) and the line quarantine, and
+    return the written fact."""
+    from sparkfolio.session import scratch_path
+    return write_sales_fact(spark, base, out_dir or scratch_path(spark, "sales-fact"))
+
+
 def write_sales_fact(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     """Write the fact (partitioned by month) and the line quarantine."""
     fact, quarantine = fact_and_quarantine(spark, base)
-    retail.with_month(fact).write.mode("overwrite").partitionBy("month").parquet(f"{out_dir}/fact")
     quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return spark.read.parquet(f"{out_dir}/fact").drop("month")
+    return write_table(retail.with_month(fact), "sales-fact", f"{out_dir}/fact", ["month"]).drop("month")
 
 
 def receipt_current(spark: SparkSession, base: str) -> DataFrame:
     return retail.current_receipts(Tables(spark, base).receipts)
 
 
+def upsert_receipts(batch: DataFrame, table_dir: str) -> int:
+    """Merge one batch of the change feed into the keyed current-state table.
+
+    The new state is the latest version per receipt_id over the committed
+    state and the batch, published as a whole new version. Re-delivered
+    batches and exact repeats leave the state unchanged; a run stopped
+    before its commit leaves an uncommitted folder that the retry replaces.
+    """
+    spark = batch.sparkSession
+    incoming = retail.normalise_receipts(batch.select(*retail.RECEIPT_COLS))
+    if committed_versions(spark, table_dir):
+        incoming = read_published(spark, table_dir).select(*retail.RECEIPT_COLS).unionByName(incoming)
+    return publish(retail.current_receipts(incoming), table_dir)
+
+
+def receipt_upsert(spark: SparkSession, base: str, table_dir: str | None = None) -> DataFrame:
+    """Feed the receipts into the current-state table one ingestion month at
+    a time (the order the feed arrives in) and return the final state."""
+    from sparkfolio.session import scratch_path
+    table_dir = table_dir or scratch_path(spark, "receipt-state")
+    feed = Tables(spark, base).receipts.withColumn("_batch", canon.utc_month(F.col("ingested_at")))
+    batches = sorted(r[0] for r in feed.select("_batch").distinct().collect() if r[0] is not None)
+    for b in batches:
+        upsert_receipts(feed.filter(F.col("_batch") == F.lit(b)).drop("_batch"), table_dir)
+    return read_published(spark, table_dir).select(*retail.RECEIPT_COLS)
+
+
 def sales_kpis(spark: SparkSession, base: str, where: Column | None = None) -> DataFrame:
-    return retail.sales_kpis(retail.with_month(sales_fact_build(spark, base)), where)
+    return retail.sales_kpis(retail.with_month(sales_fact(spark, base)), where)
 
 
 def monthly_trend(spark: SparkSession, base: str) -> DataFrame:
-    return retail.monthly_trend(sales_fact_build(spark, base))
+    return retail.monthly_trend(sales_fact(spark, base))
 
 
 def channel_share(spark: SparkSession, base: str) -> DataFrame:
-    return retail.channel_share(sales_fact_build(spark, base))
+    return retail.channel_share(sales_fact(spark, base))
 
 
 def product_performance(spark: SparkSession, base: str) -> DataFrame:
-    return retail.product_performance(sales_fact_build(spark, base))
+    return retail.product_performance(sales_fact(spark, base))
 
 
 def decomposition_tree(spark: SparkSession, base: str) -> DataFrame:
-    return retail.decomposition_tree(sales_fact_build(spark, base))
+    return retail.decomposition_tree(sales_fact(spark, base))
 
 
 def channel_category_matrix(spark: SparkSession, base: str) -> DataFrame:
-    return retail.channel_category_matrix(sales_fact_build(spark, base))
+    return retail.channel_category_matrix(sales_fact(spark, base))
 
 
 def category_leaders(spark: SparkSession, base: str) -> DataFrame:
-    return retail.category_leaders(sales_fact_build(spark, base))
+    return retail.category_leaders(sales_fact(spark, base))
 
 
 def dashboard_aggregate(spark: SparkSession, base: str) -> DataFrame:
-    return retail.dashboard_aggregate(sales_fact_build(spark, base))
+    return retail.dashboard_aggregate(sales_fact(spark, base))
 
 
 def sales_dashboard_refresh(spark: SparkSession, base: str, table_dir: str | None = None) -> DataFrame:
-    """Rebuild the aggregate and publish it as a new version of the
-    dashboard table; readers switch to it only once it is complete."""
-    agg = dashboard_aggregate(spark, base)
-    if table_dir is None:
-        return agg
-    publish(agg, table_dir)
+    """Rebuild the fact and its aggregate and publish the aggregate as a new
+    version of the dashboard table; readers switch to it only once it is
+    complete."""
+    from sparkfolio.session import scratch_path
+    table_dir = table_dir or scratch_path(spark, "sales-dashboard")
+    fact = write_sales_fact(spark, base, f"{table_dir}/_fact")
+    publish(retail.dashboard_aggregate(fact), table_dir)
     return read_published(spark, table_dir)
 
 
-def rfm_segmentation(spark: SparkSession, base: str) -> DataFrame:
-    return retail.rfm_scores(retail.rfm_metrics(sales_fact_build(spark, base)))
+def rfm_scores(spark: SparkSession, base: str) -> DataFrame:
+    return retail.rfm_scores(retail.rfm_metrics(sales_fact(spark, base)))
+
+
+def rfm_segmentation(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Score and segment buying patrons and write the per-patron table."""
+    return write_table(rfm_scores(spark, base), "rfm-segments", out_dir)
 
 
 def rfm_segment_summary(spark: SparkSession, base: str) -> DataFrame:
-    return retail.rfm_segment_summary(rfm_segmentation(spark, base))
+    return retail.rfm_segment_summary(rfm_scores(spark, base))
 
 
-def patron_clean(spark: SparkSession, base: str) -> DataFrame:
-    return retail.clean_patrons(Tables(spark, base).patrons)
+def patron_clean(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write the cleaned patron dimension."""
+    return write_table(retail.clean_patrons(Tables(spark, base).patrons), "patrons-clean", out_dir)
 
 
 # --- reference SQL (DuckDB, tables registered as views under their names) ---

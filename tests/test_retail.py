@@ -107,3 +107,17 @@ def test_funnel_published_dropoff(spark):
     rep = {r["step_no"]: r for r in funnel.funnel_report(counts).collect()}
     assert [round(rep[k]["dropoff_pct"], 1) for k in range(2, 6)] == [20.0, 37.5, 40.0, 33.3]
     assert rep[5]["pct_of_first"] == 20.0 and rep[1]["dropoff_pct"] is None
+
+
+def test_upsert_batches_equal_one_shot_and_are_idempotent(spark, scratch):
+    from sparkfolio.plans import retail as plans_retail
+    receipts = _fixture(spark)[0]
+    table = f"{scratch}/state"
+    early = receipts.filter(F.col("ingested_at") < F.lit(_t(1)))
+    late = receipts.filter(F.col("ingested_at") >= F.lit(_t(1)))
+    plans_retail.upsert_receipts(late, table)
+    plans_retail.upsert_receipts(early, table)  # arrives after the newer version
+    plans_retail.upsert_receipts(late, table)  # re-delivered batch
+    got = plans_retail.read_published(spark, table)
+    want = retail.current_receipts(receipts)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
