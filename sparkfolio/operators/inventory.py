@@ -40,7 +40,9 @@ def ledger(moves: DataFrame) -> DataFrame:
 
 
 def balance_as_of(moves: DataFrame, as_of) -> DataFrame:
-    m = dedup_moves(moves).filter(F.col("moved_at") <= F.lit(as_of).cast("timestamp"))
+    # Copies are equal in every column, so filtering before deduplication is
+    # equivalent and lets the predicate reach the Parquet scan.
+    m = dedup_moves(moves.filter(F.col("moved_at") <= F.lit(as_of).cast("timestamp")))
     return m.groupBy("sku").agg(
         F.sum(F.col("qty").cast("bigint")).cast("bigint").alias("qty_on_hand"),
         F.sum(F.col("qty").cast("bigint") * F.col("weight_mg")).cast("bigint").alias("weight_on_hand_mg"),

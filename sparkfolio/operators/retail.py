@@ -79,23 +79,25 @@ def sales_fact(receipts: DataFrame, lines: DataFrame, products: DataFrame, shops
     """
     current = current_receipts(receipts)
     distinct_lines = lines.distinct()
-    known_products = products.select("product_id", "product_name", "category", "unit_price_vnd", "unit_cost_vnd")
-    keyed = distinct_lines.join(current.select("receipt_id", F.col("status").alias("_status")), "receipt_id", "left")
-    keyed = keyed.join(F.broadcast(known_products.select("product_id", F.lit(True).alias("_known"))),
-                       "product_id", "left")
+    known_products = products.select("product_id", "product_name", "category",
+                                     F.col("unit_price_vnd").alias("_list_price"), "unit_cost_vnd",
+                                     F.lit(True).alias("_known"))
+    # One pass keys every line against the current receipts (a shuffle join
+    # on receipt_id) and the fixed product list (broadcast, tens of rows).
+    keyed = (distinct_lines.join(current.withColumnRenamed("status", "_status"), "receipt_id", "left")
+             .join(F.broadcast(known_products), "product_id", "left"))
     reason = (F.when(F.col("_status").isNull(), F.lit("unknown receipt"))
               .when(F.col("_known").isNull(), F.lit("unknown product"))
               .when(F.col("quantity") <= 0, F.lit("quantity not positive")))
     keyed = keyed.withColumn("reason", reason)
     quarantine = keyed.filter(F.col("reason").isNotNull()).select(*distinct_lines.columns, "reason")
-    good = keyed.filter(F.col("reason").isNull() & (F.col("_status") == "paid")).select(*distinct_lines.columns)
+    good = keyed.filter(F.col("reason").isNull() & (F.col("_status") == "paid"))
 
     pat = clean_patrons(patrons).select("patron_id", "tier", "gender")
-    # Products and shops are fixed-size dimensions (tens of rows).
+    # Shops are a fixed-size dimension (tens of rows); patrons grow with the
+    # data, so their join strategy is left to the planner's size estimate.
     fact = (
-        good.join(current.filter(F.col("status") == "paid").drop("status"), "receipt_id")
-        .join(F.broadcast(known_products.withColumnRenamed("unit_price_vnd", "_list_price")), "product_id")
-        .join(F.broadcast(shops.select("shop_id", "shop_name")), "shop_id", "left")
+        good.join(F.broadcast(shops.select("shop_id", "shop_name")), "shop_id", "left")
         .join(pat, "patron_id", "left")
     )
     price = F.coalesce(F.col("unit_price_vnd"), F.col("_list_price"))
