@@ -35,6 +35,9 @@ def funnel_reach(events: DataFrame, unit: list[str], ts: str = "event_ts", n_ste
     deduplicated first, which also shrinks a hot unit before any join.
     """
     ev = events.filter(F.col("step_no").isNotNull()).select(*unit, "step_no", F.col(ts).alias("_ts")).distinct()
+    # Every step re-reads these rows: write them once to the shared folder.
+    from sparkfolio.session import materialize
+    ev = materialize(ev, "funnel-events")
     reach = ev.filter(F.col("step_no") == 1).groupBy(*unit).agg(F.min("_ts").alias("t1"))
     for k in range(2, n_steps + 1):
         prev = f"t{k - 1}"
