@@ -288,7 +288,7 @@ def remove_repeats(docs: DataFrame, least: int = LEAST, key: str = "doc_id", tex
     texts = rows.filter(F.octet_length("text") >= least).select("digest", "text")
     repeated = materialize(anchor_counts(texts, least), "anchors")
     if repeated.count() <= BROADCAST:
-        known = np.sort(repeated.toPandas()["anchor"].to_numpy("int64"))
+        known = np.sort(repeated.toArrow()["anchor"].to_numpy())
         segments = cut_segments(texts, known, least)
     else:
         segments = cut_segments(with_anchors(texts, repeated, least), None, least)
