@@ -4,9 +4,9 @@ The reach rule is sequential: step 1 is reached at a unit's earliest login,
 step k at the earliest step-k event strictly after step k-1 was reached.
 Each step is one aggregate of ``min(ts)`` over the step's events joined to
 the previous step's per-unit reach time. ``min`` aggregates partially on
-the map side, so a unit holding a tenth of all events (a hot demo account)
-is reduced inside every map task and never lands whole in one task; the
-joins are equi-joins on the unit key, re-planned by AQE for skew.
+the map side. The joins deal a unit's events out by a salt taken from their
+time, and repeat its single reach row for each salt, so a unit holding a tenth
+of all events (a hot demo account) never lands whole in one task.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from sparkfolio.functions import canon
 
 N_STEPS = len(canon.FUNNEL_STEPS)
+SALTS = 16  # tasks over which one unit's events are dealt
 
 
 def dedup_events(events: DataFrame) -> DataFrame:
@@ -37,12 +38,13 @@ def funnel_reach(events: DataFrame, unit: list[str], ts: str = "event_ts", n_ste
     ev = events.filter(F.col("step_no").isNotNull()).select(*unit, "step_no", F.col(ts).alias("_ts")).distinct()
     # Every step re-reads these rows: write them once to the shared folder.
     from sparkfolio.session import materialize
-    ev = materialize(ev, "funnel-events")
+    ev = materialize(ev.withColumn("_salt", F.pmod(F.xxhash64("_ts"), F.lit(SALTS)).cast("int")), "funnel-events")
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt")
     reach = ev.filter(F.col("step_no") == 1).groupBy(*unit).agg(F.min("_ts").alias("t1"))
     for k in range(2, n_steps + 1):
         prev = f"t{k - 1}"
         nxt = (ev.filter(F.col("step_no") == k)
-               .join(reach.select(*unit, prev), unit)
+               .join(reach.filter(F.col(prev).isNotNull()).select(*unit, prev, salts), [*unit, "_salt"])
                .filter(F.col("_ts") > F.col(prev))
                .groupBy(*unit).agg(F.min("_ts").alias(f"t{k}")))
         reach = reach.join(nxt, unit, "left")
@@ -149,3 +151,28 @@ def daily_active_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     return ev.groupBy("day").agg(
         F.approx_count_distinct("user_id", rsd).cast("bigint").alias("active_users"),
         F.count_distinct("event_id").cast("bigint").alias("events"))
+
+
+def abandoned_carts(events: DataFrame) -> DataFrame:
+    """Sessions with an AddToCart and no Payment event: what was in the cart,
+    and when the user paid afterwards, in any session.
+
+    ``events`` has canonical steps, product_id and price. The next payment is
+    found in one ordered pass over each user's carts and payments.
+    """
+    ev = dedup_events(events)
+    added = F.col("step") == "AddToCart"
+    carts = ev.groupBy("session_id").agg(
+        F.min("user_id").alias("user_id"), F.max(F.when(added, F.col("event_ts"))).alias("added_at"),
+        F.count_if(F.col("step") == "Payment").alias("_paid"), F.count_if(F.col("step") == "Checkout").alias("_checkouts"),
+        F.array_sort(F.collect_set(F.when(added, F.col("product_id")))).alias("product_ids"),
+        F.coalesce(F.sum(F.when(added, F.col("price"))), F.lit(0)).cast("bigint").alias("cart_vnd"),
+    ).filter("added_at is not null and _paid = 0")
+    payments = ev.filter("step = 'Payment'").select("user_id", F.col("event_ts").alias("at"), F.col("event_ts").alias("paid")).distinct()
+    wanted = carts.select("user_id", F.col("added_at").alias("at"), F.lit(None).cast("timestamp").alias("paid")).distinct()
+    later = Window.partitionBy("user_id").orderBy(F.unix_micros("at").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    follow = (payments.union(wanted).withColumn("paid_later_at", F.min("paid").over(later)).filter("paid is null")
+              .select("user_id", F.col("at").alias("added_at"), "paid_later_at"))
+    return carts.join(follow, ["user_id", "added_at"], "left").select(
+        "session_id", "user_id", F.when(F.col("_checkouts") > 0, "Checkout").otherwise("AddToCart").alias("last_step"),
+        "added_at", "product_ids", "cart_vnd", "paid_later_at")

@@ -94,22 +94,73 @@ def apply_delta(old: DataFrame, delta: DataFrame, snap_date, key: str = "sku") -
     return kept.unionByName(added).select(F.lit(snap_date).cast("date").alias("snap_date"), key, *SNAPSHOT_ATTRS)
 
 
-def post_sales(moves: DataFrame, snaps: DataFrame) -> DataFrame:
-    """Invoices from sale moves: one row per sale reference with its lines,
-    quantity, weight and amount, and the items' status after posting from
-    the latest snapshot."""
-    m = dedup_moves(moves).filter(F.col("kind") == "OUT_SALE")
-    m = m.withColumn("_ref", F.coalesce(F.col("ref_no"), F.concat(F.lit("MOVE-"), F.col("move_id").cast("string"))))
-    latest = latest_snap_date(snaps)
-    snap = snaps.filter(F.col("snap_date") == F.lit(latest)).select("sku", "karat", F.col("status").alias("_status"))
-    j = m.join(snap, "sku", "left")
-    return j.groupBy("_ref").agg(
-        F.min("counter_id").alias("counter_id"), F.min("entered_by").alias("entered_by"),
-        F.max("moved_at").alias("posted_at"), F.count(F.lit(1)).cast("bigint").alias("lines"),
-        F.count_distinct("sku").cast("bigint").alias("items"),
-        F.sum(-F.col("qty").cast("bigint")).cast("bigint").alias("qty_sold"),
-        F.sum(-F.col("qty").cast("bigint") * F.col("weight_mg")).cast("bigint").alias("weight_sold_mg"),
-        F.sum(-F.col("qty").cast("bigint") * F.col("unit_price_vnd")).cast("bigint").alias("amount_vnd"),
-        F.count_if(F.col("unit_price_vnd").isNull()).cast("bigint").alias("unpriced_lines"),
-        F.count_if(F.col("_status") == "sold").cast("bigint").alias("lines_marked_sold"),
-    ).withColumnRenamed("_ref", "invoice_ref")
+def negative_balances(ledger_rows: DataFrame) -> DataFrame:
+    """The first move of each sku that takes its balance below zero."""
+    first = F.min_by(F.struct("move_id", "moved_at", "kind", "qty", "balance"), F.struct("moved_at", "move_id"))
+    return ledger_rows.filter("balance < 0").groupBy("sku").agg(first.alias("f")).select("sku", "f.*")
+
+
+def invoices(moves: DataFrame, snaps: DataFrame, customers: DataFrame, sales: DataFrame) -> DataFrame:
+    """One invoice per sale reference: sale_ref, customer_id, sold_at,
+    quantity, weight_mg, amount_vnd, unpriced_moves.
+
+    A missing price is the item's price in its latest snapshot. Buyers
+    without an account are null.
+    """
+    sold = dedup_moves(moves).filter((F.col("kind") == "OUT_SALE") & F.col("ref_no").isNotNull())
+    latest = snaps.groupBy("sku").agg(F.max_by("price_vnd", "snap_date").alias("_latest"))
+    price, out = F.coalesce("unit_price_vnd", "_latest"), -F.col("qty").cast("bigint")
+    made = sold.join(latest, "sku", "left").groupBy(F.col("ref_no").alias("sale_ref")).agg(
+        F.min("moved_at").alias("sold_at"), F.sum(out).alias("quantity"), F.sum(out * F.col("weight_mg")).alias("weight_mg"),
+        F.coalesce(F.sum(out * price), F.lit(0)).cast("bigint").alias("amount_vnd"), F.count_if(price.isNull()).alias("unpriced_moves"))
+    buyers = (sales.filter("customer_id is not null").groupBy("sale_ref").agg(F.min("customer_id").alias("customer_id"))
+              .join(customers.select("customer_id"), "customer_id", "left_semi"))
+    return made.join(buyers, "sale_ref", "left").select(
+        "sale_ref", "customer_id", "sold_at", "quantity", "weight_mg", "amount_vnd", "unpriced_moves")
+
+
+def account_entries(bills: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:
+    """What changes a customer's debt: opening balances (``at`` null),
+    invoices and payments (negative)."""
+    paid = payments.dropDuplicates(["payment_id"]).join(customers.select("customer_id"), "customer_id", "left_semi")
+    opening = customers.select("customer_id", F.lit(None).cast("timestamp").alias("at"), F.lit(None).cast("string").alias("sale_ref"),
+                               F.coalesce("opening_balance_vnd", F.lit(0)).cast("bigint").alias("amount"))
+    return (opening.union(bills.filter("customer_id is not null").select("customer_id", "sold_at", "sale_ref", "amount_vnd"))
+            .union(paid.select("customer_id", "paid_at", F.lit(None).cast("string"), -F.col("amount_vnd"))))
+
+
+def post_sales(bills: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:
+    """Invoices with ``balance_vnd``, the customer's debt right after each;
+    payments of the same instant count before it."""
+    order = Window.partitionBy("customer_id").orderBy(F.col("at").asc_nulls_first(), F.col("sale_ref").asc_nulls_first())
+    owed = F.sum("amount").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    balances = account_entries(bills, customers, payments).withColumn("balance_vnd", owed).filter("sale_ref is not null")
+    return bills.join(balances.select("sale_ref", "balance_vnd"), "sale_ref", "left")
+
+
+def receivables(bills: DataFrame, customers: DataFrame, payments: DataFrame, as_of) -> DataFrame:
+    """Unsettled debt of each customer by age at ``as_of``.
+
+    All credits settle debts from the oldest on, so what is left of a debt is
+    the part of the running sum of debts that exceeds the customer's credits.
+    """
+    moment = F.lit(as_of).cast("timestamp")
+    entries = account_entries(bills, customers, payments).filter(F.col("at").isNull() | (F.col("at") <= moment))
+    credit = entries.filter("amount < 0").groupBy("customer_id").agg((-F.sum("amount")).alias("credit"))
+    oldest = Window.partitionBy("customer_id").orderBy(F.col("at").asc_nulls_first(), F.col("sale_ref").asc_nulls_first(), "amount")
+    debts = (entries.filter("amount > 0").withColumn("_sum", F.sum("amount").over(oldest.rowsBetween(Window.unboundedPreceding, 0)))
+             .join(credit, "customer_id", "left")
+             .withColumn("left", F.greatest(F.lit(0), F.least("amount", F.col("_sum") - F.coalesce("credit", F.lit(0))))))
+    age = F.unix_micros(moment) - F.unix_micros("at")
+    days = lambda n: n * 86_400_000_000
+    part = lambda test: F.coalesce(F.sum(F.when(test, F.col("left"))), F.lit(0)).cast("bigint")
+    owed = debts.groupBy("customer_id").agg(
+        part(age <= days(30)).alias("owed_30_vnd"), part((age > days(30)) & (age <= days(60))).alias("owed_60_vnd"),
+        part((age > days(60)) & (age <= days(90))).alias("owed_90_vnd"),
+        part(F.col("at").isNull() | (age > days(90))).alias("owed_older_vnd"), F.sum("amount").alias("debt"))
+    zero = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+    columns = ["owed_30_vnd", "owed_60_vnd", "owed_90_vnd", "owed_older_vnd"]
+    balance = zero("debt") - zero("credit")
+    return (customers.select("customer_id").join(owed, "customer_id", "left").join(credit, "customer_id", "left")
+            .select("customer_id", *(zero(c).alias(c) for c in columns),
+                    F.greatest(F.lit(0), -balance).cast("bigint").alias("credit_vnd"), balance.alias("balance_vnd")))

@@ -256,6 +256,11 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
 
 
+def select_numeric(df: DataFrame) -> DataFrame:
+    """Every column of a numeric type, in table order."""
+    return df.select(*numeric_columns(df))
+
+
 def approx_distinct_profile(tables: dict[str, DataFrame], rsd: float = 0.01, exact_below: int = 2000) -> DataFrame:
     """(table, column, distinct_approx, nulls, rows) for every column.
 

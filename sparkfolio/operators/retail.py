@@ -69,48 +69,86 @@ def line_sales(quantity: Column, unit_price: Column, discount: Column) -> Column
     return F.round(net, 0).cast("bigint")
 
 
-def sales_fact(receipts: DataFrame, lines: DataFrame, products: DataFrame, shops: DataFrame,
-               patrons: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(fact, quarantine) for the order lines of current paid receipts.
-
-    Lines are deduplicated (exact repeats once). A line with an unknown
-    receipt or product, or a quantity <= 0, goes to the quarantine with a
-    reason; lines of current receipts that are not paid are simply not sales.
-    """
-    current = current_receipts(receipts)
-    distinct_lines = lines.distinct()
+def keyed_lines(receipts: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Distinct order lines with their current receipt and product, and the
+    first ``reason`` to reject them: 'unknown_receipt', 'unknown_product' or
+    'invalid_quantity' (0 or less); null for valid lines."""
+    current = current_receipts(receipts).withColumnRenamed("status", "_status")
     known_products = products.select("product_id", "product_name", "category",
                                      F.col("unit_price_vnd").alias("_list_price"), "unit_cost_vnd",
                                      F.lit(True).alias("_known"))
-    # One pass keys every line against the current receipts (a shuffle join
-    # on receipt_id) and the fixed product list (broadcast, tens of rows).
-    keyed = (distinct_lines.join(current.withColumnRenamed("status", "_status"), "receipt_id", "left")
+    # A shuffle join on receipt_id (both sides are large), then the fixed product list (tens of rows).
+    keyed = (lines.distinct().join(current, "receipt_id", "left")
              .join(F.broadcast(known_products), "product_id", "left"))
-    reason = (F.when(F.col("_status").isNull(), F.lit("unknown receipt"))
-              .when(F.col("_known").isNull(), F.lit("unknown product"))
-              .when(F.col("quantity") <= 0, F.lit("quantity not positive")))
-    keyed = keyed.withColumn("reason", reason)
-    quarantine = keyed.filter(F.col("reason").isNotNull()).select(*distinct_lines.columns, "reason")
-    good = keyed.filter(F.col("reason").isNull() & (F.col("_status") == "paid"))
-
-    pat = clean_patrons(patrons).select("patron_id", "tier", "gender")
-    # Shops are a fixed-size dimension (tens of rows); patrons grow with the
-    # data, so their join strategy is left to the planner's size estimate.
-    fact = (
-        good.join(F.broadcast(shops.select("shop_id", "shop_name")), "shop_id", "left")
-        .join(pat, "patron_id", "left")
-    )
+    return keyed.withColumn("reason", F.when(F.col("_status").isNull(), "unknown_receipt")
+                            .when(F.col("_known").isNull(), "unknown_product")
+                            .when(F.col("quantity") <= 0, "invalid_quantity"))
+
+
+def rejected_lines(keyed: DataFrame) -> DataFrame:
+    """Rejected lines as stored, with the reason."""
+    return keyed.filter(F.col("reason").isNotNull()).select(
+        "receipt_id", "line_no", "product_id", "quantity", "unit_price_vnd", "discount_pct", "note", "reason")
+
+
+def with_patron(fact: DataFrame, patrons: DataFrame) -> DataFrame:
+    """Add the patron's tier and gender. Guests have no patron; a salt deals
+    their rows out, since equal keys, null ones too, go to one task."""
+    known = clean_patrons(patrons).select("patron_id", "tier", "gender", F.lit(0).alias("_salt"))
+    salt = F.when(F.col("patron_id").isNull(), F.pmod(F.xxhash64("receipt_id"), F.lit(4096)).cast("int")).otherwise(0)
+    return fact.withColumn("_salt", salt).join(known, ["patron_id", "_salt"], "left").drop("_salt")
+
+
+def paid_lines(keyed: DataFrame, shops: DataFrame) -> DataFrame:
+    """Valid lines of paid receipts with sales, cost and profit. Lines of
+    receipts that aren't currently paid are no sales."""
+    # Shops are a fixed table of tens of rows.
+    good = keyed.filter(F.col("reason").isNull() & (F.col("_status") == "paid")).join(
+        F.broadcast(shops.select("shop_id", "shop_name")), "shop_id", "left")
     price = F.coalesce(F.col("unit_price_vnd"), F.col("_list_price"))
     sales = line_sales(F.col("quantity"), price, F.col("discount_pct"))
     cost = (F.col("quantity").cast("bigint") * F.col("unit_cost_vnd")).cast("bigint")
-    fact = fact.select(
+    return good.select(
         "receipt_id", "line_no", "ordered_at", "shop_id", "shop_name", "channel",
         F.coalesce(F.col("payment_method"), F.lit("Unknown")).alias("payment_method"),
-        "patron_id", "tier", "gender", "product_id", "product_name", "category",
+        "patron_id", "product_id", "product_name", "category",
         F.col("quantity").cast("int"), price.cast("bigint").alias("unit_price_vnd"),
         sales.alias("sales_vnd"), cost.alias("cost_vnd"), (sales - cost).alias("profit_vnd"),
     )
-    return fact, quarantine
+
+
+FACT_COLUMNS = ["receipt_id", "line_no", "ordered_at", "shop_id", "shop_name", "channel", "payment_method", "patron_id",
+                "tier", "gender", "product_id", "product_name", "category", "quantity", "unit_price_vnd", "sales_vnd",
+                "cost_vnd", "profit_vnd"]
+
+
+def sales_fact(receipts: DataFrame, lines: DataFrame, products: DataFrame, shops: DataFrame,
+               patrons: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(fact, quarantine) for the order lines of current paid receipts."""
+    keyed = keyed_lines(receipts, lines, products)
+    return with_patron(paid_lines(keyed, shops), patrons).select(*FACT_COLUMNS), rejected_lines(keyed)
+
+
+def product_pairs(fact: DataFrame) -> DataFrame:
+    """Products bought together: receipts that hold both, with support,
+    confidence in both directions and lift.
+
+    A receipt is reduced to its distinct products first, and their number is
+    bounded by the product list, so a large receipt stays small here.
+    """
+    baskets = fact.groupBy("receipt_id").agg(F.array_sort(F.collect_set("product_id")).alias("held"))
+    single = baskets.select(F.explode("held").alias("product")).groupBy("product").agg(F.count("*").alias("n"))
+    pairs = (baskets.select("held", F.explode("held").alias("product_a"))
+             .select("product_a", F.explode(F.filter("held", lambda b: b > F.col("product_a"))).alias("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count("*").alias("receipts")))
+    total = baskets.agg(F.count("*").alias("n"))
+    # One row per product and a single total: small tables by construction.
+    j = (pairs.join(F.broadcast(single.toDF("product_a", "n_a")), "product_a")
+         .join(F.broadcast(single.toDF("product_b", "n_b")), "product_b").join(F.broadcast(total), F.lit(True)))
+    n = F.col("receipts").cast("double")
+    return j.select("product_a", "product_b", "receipts", (n / F.col("n")).alias("support"),
+                    (n / F.col("n_a")).alias("confidence_ab"), (n / F.col("n_b")).alias("confidence_ba"),
+                    (n * F.col("n") / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"))
 
 
 # --- dashboard aggregates ------------------------------------------------

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkfolio.operators import funnel, retail
 from sparkfolio.sources.tables import Tables
+from sparkfolio.streaming.jobs import clean_events
 
 
 def app_funnel_report(spark: SparkSession, base: str) -> DataFrame:
@@ -24,6 +25,11 @@ def user_activity_summary(spark: SparkSession, base: str) -> DataFrame:
     return funnel.user_activity(Tables(spark, base).app_events)
 
 
+def abandoned_carts(spark: SparkSession, base: str) -> DataFrame:
+    """Sessions that filled a cart and never paid."""
+    return funnel.abandoned_carts(clean_events(Tables(spark, base).app_events))
+
+
 def conversion_kpis(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return funnel.conversion_kpis(t.patrons, t.app_events)

@@ -14,14 +14,14 @@ from dataclasses import dataclass, field
 from functools import cached_property
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkfolio.functions.canon import levels_lookup
 from sparkfolio.operators import clean, diagnostics, features, profile, regression
 from sparkfolio.session import materialize
-from sparkfolio.sources.tables import EXAM_NUMERIC, read_table
+from sparkfolio.sources.tables import EXAM_NUMERIC, read_table, table_path
 
 # Listed spelling of every category column's levels.
 CATEGORY_LEVELS = {
@@ -339,7 +339,8 @@ def exam_one_hot(spark: SparkSession, base: str) -> DataFrame:
 
 
 def exam_clean_encode(spark: SparkSession, base: str) -> DataFrame:
-    return context(spark, base).encoded
+    """Write the model-ready table and return it."""
+    return materialize(context(spark, base).encoded, "exam-encoded")
 
 
 def exam_target_correlation(spark: SparkSession, base: str) -> DataFrame:
@@ -577,7 +578,7 @@ def exam_score_scoring(spark: SparkSession, base: str, state_dir: str | None = N
         state_dir = scratch_path(spark, "exam-model")
         ctx = context(spark, base)
         save_state(ctx, state_dir)
-    return score_with_state(load(spark, base), load_state(spark, state_dir, "poly2"))
+    return materialize(score_with_state(load(spark, base), load_state(spark, state_dir, "poly2")), "exam-scores")
 
 
 # --- residual diagnostics ------------------------------------------------
@@ -625,32 +626,32 @@ def exam_residual_diagnostics(spark: SparkSession, base: str, shapiro_max_n: int
 
 # --- ingestion -----------------------------------------------------------
 
-def validate(raw: DataFrame) -> DataFrame:
-    """Add ``reason``: null for a valid row, else the first failed check."""
-    reason = None
-    checks = []
+def checks() -> list[tuple[str, str, Column]]:
+    """(column, reason, condition that fails) in the order of checking."""
+    out = []
     for c in EXAM_NUMERIC:
-        checks.append((F.col(c).isNull(), f"{c} is null"))
-        checks.append((F.col(c) < 0, f"{c} is negative"))
-    checks.append((F.col("Attendance") > 100, "Attendance above 100"))
+        out += [(c, "missing", F.col(c).isNull()), (c, "negative", F.col(c) < 0)]
+    out.append(("Attendance", "above_100", F.col("Attendance") > 100))
     for c in CATEGORY_COLS:
-        canon = levels_lookup(F.col(c), CATEGORY_LEVELS[c])
-        bad = ~canon.isin(*CATEGORY_LEVELS[c])
-        if c in NULLABLE_CATEGORIES:
-            bad = F.col(c).isNotNull() & bad
-        else:
-            bad = F.col(c).isNull() | bad
-        checks.append((bad, f"{c} has an unknown level"))
-    for cond, msg in checks:
-        reason = F.when(cond, F.lit(msg)) if reason is None else reason.when(cond, F.lit(msg))
-    return raw.withColumn("reason", reason)
+        if c not in NULLABLE_CATEGORIES:
+            out.append((c, "missing", F.col(c).isNull()))
+        out.append((c, "unknown_level", ~levels_lookup(F.col(c), CATEGORY_LEVELS[c]).isin(*CATEGORY_LEVELS[c])))
+    return out
+
+
+def validate(raw: DataFrame) -> DataFrame:
+    """Add the first failed check as failed_column, reason and value (as
+    text); all are null for a valid row."""
+    failed = F.coalesce(*(F.when(bad, F.struct(F.lit(c).alias("failed_column"), F.lit(reason).alias("reason"),
+                                               F.col(c).cast("string").alias("value"))) for c, reason, bad in checks()))
+    return raw.withColumn("_failed", failed).select(*raw.columns, "_failed.*")
 
 
 def ingest(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantine): one row per record_id; valid rows with listed
     category spellings, invalid rows with their reason."""
     checked = validate(raw.dropDuplicates([KEY]))
-    good = checked.filter(F.col("reason").isNull()).drop("reason")
+    good = checked.filter(F.col("reason").isNull())
     good = good.withColumns({c: levels_lookup(F.col(c), CATEGORY_LEVELS[c]) for c in CATEGORY_COLS})
     return good.select(*raw.columns), checked.filter(F.col("reason").isNotNull())
 
@@ -667,6 +668,18 @@ def exam_ingest(spark: SparkSession, base: str, out_dir: str | None = None) -> D
     return spark.read.parquet(f"{out_dir}/clean")
 
 
+def exam_ingest_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected records of both exam tables with the first failed check."""
+    of = lambda table: ingest(read_table(spark, base, table))[1].select(
+        F.lit(table).alias("source"), "record_id", "failed_column", "reason", "value")
+    return of("exam_records").union(of("exam_intake"))
+
+
+def exam_select_numeric(spark: SparkSession, base: str) -> DataFrame:
+    """The numeric columns of the stored exam records."""
+    return profile.select_numeric(spark.read.parquet(table_path(base, "exam_records")))
+
+
 # --- reference SQL (DuckDB, tables registered as views under their names) ---
 
 _NUMERIC_UNION = " UNION ALL ".join(

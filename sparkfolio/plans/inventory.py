@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sparkfolio.operators import inventory
 from sparkfolio.plans.publish import write_table
+from sparkfolio.session import materialize, scratch_path
 from sparkfolio.sources.tables import Tables
 
 DEFAULT_AS_OF = dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc)
@@ -51,9 +52,33 @@ def snapshot_restore(spark: SparkSession, base: str, old: dt.date = OLD_SNAPSHOT
     return inventory.apply_delta(_snap(spark, base, old), delta, new)
 
 
-def gold_sale_posting(spark: SparkSession, base: str) -> DataFrame:
+def _bills(t: Tables) -> DataFrame:
+    return inventory.invoices(t.stock_moves, t.item_snapshots, t.gold_customers, t.gold_sales)
+
+
+def gold_sale_posting(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Post all sales: write ``invoices``, ``stock`` on hand per sku and each
+    customer's closing ``balances`` under ``out_dir``, and return the
+    invoices. Posting again writes the same tables."""
     t = Tables(spark, base)
-    return inventory.post_sales(t.stock_moves, t.item_snapshots)
+    out_dir = out_dir or scratch_path(spark, "sale-posting")
+    bills = materialize(_bills(t), "bills")
+    stock = inventory.dedup_moves(t.stock_moves).groupBy("sku").agg(F.sum("qty").alias("qty_on_hand"))
+    write_table(stock, "stock", f"{out_dir}/stock")
+    closing = inventory.account_entries(bills, t.gold_customers, t.gold_payments)
+    write_table(closing.groupBy("customer_id").agg(F.sum("amount").alias("balance_vnd")), "balances", f"{out_dir}/balances")
+    return write_table(inventory.post_sales(bills, t.gold_customers, t.gold_payments), "invoices", f"{out_dir}/invoices")
+
+
+def receivables_ageing(spark: SparkSession, base: str, as_of: str = "2025-12-01T00:00:00Z") -> DataFrame:
+    """What each gold-store customer owes, by age of the debt."""
+    t = Tables(spark, base)
+    return inventory.receivables(_bills(t), t.gold_customers, t.gold_payments, as_of)
+
+
+def stock_negative_balances(spark: SparkSession, base: str) -> DataFrame:
+    """Items whose stock goes below zero, with the move that does it first."""
+    return inventory.negative_balances(inventory.ledger(Tables(spark, base).stock_moves))
 
 
 # --- reference SQL (DuckDB, tables registered as views under their names) ---

@@ -11,14 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from sparkfolio.session import table_exists
 
 
 def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    try:
-        return sorted(r["version"] for r in spark.read.parquet(f"{table_dir}/_commits").collect())
-    except AnalysisException:
-        return []
+    commits = f"{table_dir}/_commits"
+    return sorted(r["version"] for r in spark.read.parquet(commits).collect()) if table_exists(spark, commits) else []
 
 
 def publish(df: DataFrame, table_dir: str) -> int:

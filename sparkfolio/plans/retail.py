@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sparkfolio.functions import canon
 from sparkfolio.operators import retail
 from sparkfolio.plans.publish import committed_versions, publish, read_published, write_table
+from sparkfolio.session import materialize
 from sparkfolio.sources.tables import Tables
 
 
@@ -24,6 +25,22 @@ def sales_fact(spark: SparkSession, base: str) -> DataFrame:
     return fact_and_quarantine(spark, base)[0]
 
 
+def sales_lines(spark: SparkSession, base: str) -> DataFrame:
+    """The fact without patron attributes, for figures that don't use them."""
+    t = Tables(spark, base)
+    return retail.paid_lines(retail.keyed_lines(t.receipts, t.receipt_lines, t.products), t.shops)
+
+
+def sales_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Order lines that the sales fact rejects, with the reason."""
+    return fact_and_quarantine(spark, base)[1]
+
+
+def product_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """Products bought together on one receipt."""
+    return retail.product_pairs(sales_lines(spark, base))
+
+
 def sales_fact_build(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Build the fact, write it (by month) and the line quarantine, and
     return the written fact."""
@@ -32,8 +49,12 @@ def sales_fact_build(spark: SparkSession, base: str, out_dir: str | None = None)
 
 
 def write_sales_fact(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
-    """Write the fact (partitioned by month) and the line quarantine."""
-    fact, quarantine = fact_and_quarantine(spark, base)
+    """Write the fact (partitioned by month) and the line quarantine, both
+    from one run of the line join."""
+    t = Tables(spark, base)
+    keyed = materialize(retail.keyed_lines(t.receipts, t.receipt_lines, t.products), "keyed-lines")
+    fact = retail.with_patron(retail.paid_lines(keyed, t.shops), t.patrons).select(*retail.FACT_COLUMNS)
+    quarantine = retail.rejected_lines(keyed)
     quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     return write_table(retail.with_month(fact), "sales-fact", f"{out_dir}/fact", ["month"]).drop("month")
 
@@ -70,19 +91,19 @@ def receipt_upsert(spark: SparkSession, base: str, table_dir: str | None = None)
 
 
 def sales_kpis(spark: SparkSession, base: str, where: Column | None = None) -> DataFrame:
-    return retail.sales_kpis(retail.with_month(sales_fact(spark, base)), where)
+    return retail.sales_kpis(retail.with_month(sales_lines(spark, base)), where)
 
 
 def monthly_trend(spark: SparkSession, base: str) -> DataFrame:
-    return retail.monthly_trend(sales_fact(spark, base))
+    return retail.monthly_trend(sales_lines(spark, base))
 
 
 def channel_share(spark: SparkSession, base: str) -> DataFrame:
-    return retail.channel_share(sales_fact(spark, base))
+    return retail.channel_share(sales_lines(spark, base))
 
 
 def product_performance(spark: SparkSession, base: str) -> DataFrame:
-    return retail.product_performance(sales_fact(spark, base))
+    return retail.product_performance(sales_lines(spark, base))
 
 
 def decomposition_tree(spark: SparkSession, base: str) -> DataFrame:
@@ -90,11 +111,11 @@ def decomposition_tree(spark: SparkSession, base: str) -> DataFrame:
 
 
 def channel_category_matrix(spark: SparkSession, base: str) -> DataFrame:
-    return retail.channel_category_matrix(sales_fact(spark, base))
+    return retail.channel_category_matrix(sales_lines(spark, base))
 
 
 def category_leaders(spark: SparkSession, base: str) -> DataFrame:
-    return retail.category_leaders(sales_fact(spark, base))
+    return retail.category_leaders(sales_lines(spark, base))
 
 
 def dashboard_aggregate(spark: SparkSession, base: str) -> DataFrame:

@@ -9,6 +9,7 @@ Parquet scan because the readers return plain ``spark.read`` DataFrames.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 L, I, D, S, B = T.LongType(), T.IntegerType(), T.DoubleType(), T.StringType(), T.BooleanType()
@@ -61,6 +62,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("received_at", TS), ("device", S), ("app_version", S), ("props", S),
     ),
     "exam_records": EXAM_SCHEMA,
+    "exam_intake": EXAM_SCHEMA,
     "stock_moves": _schema(
         ("move_id", L), ("sku", S), ("counter_id", I), ("kind", S), ("qty", I),
         ("weight_mg", L), ("unit_price_vnd", L), ("moved_at", TS), ("recorded_at", TS),
@@ -90,16 +92,21 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a headed CSV; empty fields become null.
+    """Read CSV files with a header row; empty fields become null.
 
-    Pass ``schema`` in production: inference costs a full extra pass.
+    Quotes are doubled inside quoted fields, which may hold line breaks and
+    backslashes; blanks at either end are kept. A row that doesn't fit the
+    schema stops the job instead of losing values. Pass ``schema`` in
+    production: inference costs a full extra pass.
     """
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
+    reader = spark.read.options(header=True, mode="FAILFAST", multiLine=True, quote='"', escape='"',
+                                ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     if schema is not None:
         reader = reader.schema(schema)
     else:
         reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+    df = reader.csv(path)
+    return df.select(*(F.nullif(c, F.lit("")).alias(c) if kind == "string" else c for c, kind in df.dtypes))
 
 
 class Tables:

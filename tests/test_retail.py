@@ -59,7 +59,7 @@ def test_sales_fact_and_quarantine(spark):
     assert r["cost_vnd"] == 30900 and r["profit_vnd"] == 73950 - 30900
     assert r["tier"] == "Gold" and r["gender"] == "Male" and r["shop_name"] == "A"
     reasons = sorted(q["reason"] for q in quarantine.collect())
-    assert reasons == ["quantity not positive", "unknown product", "unknown receipt"]
+    assert reasons == ["invalid_quantity", "unknown_product", "unknown_receipt"]
 
 
 def test_half_up_rounding(spark):
