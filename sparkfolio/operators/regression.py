@@ -269,6 +269,8 @@ def solve_lasso(m: Moments, alpha: float, w0: np.ndarray | None = None,
                 max_delta = max(max_delta, abs(d) * diag[j])
         if max_delta < tol * scale:
             break
+    else:
+        raise RuntimeError(f"the lasso for penalty {alpha} didn't converge in {max_sweeps} sweeps")
     w[np.abs(w) < 1e-8] = 0.0
     return float(ybar - xbar @ w), w
 

@@ -11,11 +11,15 @@ exact).
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkfolio.functions import canon
 from sparkfolio.functions.ordering import keys_at_positions, value_bucket
+from sparkfolio.session import materialize
 
 RECEIPT_COLS = ["receipt_id", "patron_id", "shop_id", "channel", "payment_method", "status",
                 "ordered_at", "updated_at", "ingested_at"]
@@ -297,10 +301,11 @@ def exact_quantiles(df: DataFrame, col: str, probs: list[float], buckets: int =
 RFM_SEGMENTS = ["VIP", "Potential", "Dormant", "At risk", "Other"]
 
 
-def rfm_metrics(fact: DataFrame) -> DataFrame:
-    """recency_days, frequency and monetary_vnd per patron with sales."""
+def rfm_metrics(fact: DataFrame, as_of=None) -> DataFrame:
+    """recency_days, frequency and monetary_vnd per patron with sales.
+    Recency counts to ``as_of``, by default the day after the last sale."""
     f = fact.filter(F.col("patron_id").isNotNull()).withColumn("_d", canon.utc_date(F.col("ordered_at")))
-    as_of = f.agg(F.date_add(F.max("_d"), 1).alias("as_of")).first()["as_of"]
+    as_of = as_of or f.agg(F.date_add(F.max("_d"), 1).alias("as_of")).first()["as_of"]
     per = f.groupBy("patron_id").agg(F.max("_d").alias("_last"),
                                      F.count_distinct("receipt_id").cast("bigint").alias("frequency"),
                                      F.sum("sales_vnd").cast("bigint").alias("monetary_vnd"))
@@ -356,6 +361,28 @@ def rfm_scores(rfm: DataFrame, probs: tuple[float, ...] = (0.2, 0.4, 0.6, 0.8))
         "patron_id", "recency_days", "frequency", "monetary_vnd", "r_score", "f_score", "m_score", "segment")
 
 
+def rfm_segment_moves(fact: DataFrame) -> DataFrame:
+    """Patrons by month and by their segments in the previous and this month,
+    with their sales in the month.
+
+    Segments are worked out anew for each month from all sales up to its end,
+    so the number of passes follows the calendar and not the number of rows.
+    """
+    lines = materialize(with_month(fact.filter(F.col("patron_id").isNotNull())).select(
+        "patron_id", "receipt_id", "ordered_at", "sales_vnd", "month"), "patron-sales")
+    months = sorted(r[0] for r in lines.select("month").distinct().collect())
+    ends = [(m.replace(day=28) + dt.timedelta(days=4)).replace(day=1) for m in months]
+    scored = [rfm_scores(materialize(rfm_metrics(lines.filter(F.col("month") <= F.lit(m)), end), "rfm"))
+              .select(F.lit(m).alias("month"), "patron_id", "segment") for m, end in zip(months, ends)]
+    empty = lines.select("month", "patron_id", F.lit("").alias("segment")).limit(0)
+    before = F.lag("segment").over(Window.partitionBy("patron_id").orderBy("month"))
+    moves = reduce(DataFrame.union, scored, empty).withColumn("from_segment", F.coalesce(before, F.lit("New")))
+    sales = lines.groupBy("month", "patron_id").agg(F.sum("sales_vnd").alias("sales_vnd"))
+    return (moves.join(sales, ["month", "patron_id"], "left")
+            .groupBy("month", "from_segment", F.col("segment").alias("to_segment"))
+            .agg(F.count("*").alias("patrons"), F.coalesce(F.sum("sales_vnd"), F.lit(0)).alias("sales_vnd")))
+
+
 def rfm_segment_summary(scores: DataFrame) -> DataFrame:
     spark = scores.sparkSession
     g = scores.groupBy("segment").agg(

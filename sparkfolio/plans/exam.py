@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from sparkfolio.functions.canon import levels_lookup
 from sparkfolio.operators import clean, diagnostics, features, profile, regression
-from sparkfolio.session import materialize
+from sparkfolio.session import materialize, scratch_path
 from sparkfolio.sources.tables import EXAM_NUMERIC, read_table, table_path
 
 # Listed spelling of every category column's levels.
@@ -507,8 +507,8 @@ def exam_model_training(spark: SparkSession, base: str, out_dir: str | None = No
 # --- saved state and scoring ---------------------------------------------
 
 def save_state(ctx: ExamContext, out_dir: str) -> None:
-    """Write modes, fences, vocabularies, scaler and poly2 coefficients as
-    small Parquet tables under ``out_dir``."""
+    """Write modes, fences, vocabularies, scaler and each model's penalty
+    and coefficients as small Parquet tables under ``out_dir``."""
     spark = ctx.spark
     p = ctx.prep
     spark.createDataFrame([(c, v) for c, v in p.modes.items()], "column string, mode string") \
@@ -521,12 +521,12 @@ def save_state(ctx: ExamContext, out_dir: str) -> None:
         .write.mode("overwrite").parquet(f"{out_dir}/vocabulary")
     spark.createDataFrame([(c, m, s) for c, (m, s) in ctx.scaler.items()],
                           "column string, mean double, std double").write.mode("overwrite").parquet(f"{out_dir}/scaler")
-    coef = {
-        "linear": regression.coefficient_table(spark, ctx.feature_names, *ctx.ols).withColumn("model", F.lit("linear")),
-        "poly2": regression.coefficient_table(spark, ctx.feature_names, *ctx.poly2, degree=2)
-        .withColumn("model", F.lit("poly2")),
-    }
-    coef["linear"].unionByName(coef["poly2"]).write.mode("overwrite").parquet(f"{out_dir}/coefficients")
+    lasso_alpha, *lasso = ctx.lasso
+    models = {"linear": (ctx.ols, 1, 0.0), "poly2": (ctx.poly2, 2, 0.0), "lasso": (lasso, 1, float(lasso_alpha)),
+              "ridge": (regression.solve_ridge(ctx.train_moments, ctx.ridge_alpha), 1, float(ctx.ridge_alpha))}
+    tables = [regression.coefficient_table(spark, ctx.feature_names, b, w, degree=degree, alpha=alpha).withColumn("model", F.lit(name))
+              for name, ((b, w), degree, alpha) in models.items()]
+    reduce(DataFrame.unionByName, tables).write.mode("overwrite").parquet(f"{out_dir}/coefficients")
 
 
 @dataclass
@@ -569,6 +569,19 @@ def score_with_state(raw: DataFrame, state: SavedModel, degree: int = 2) -> Data
     return scored.select(KEY, F.col("predicted").cast("double")).unionByName(missing)
 
 
+def exam_intake_scoring(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
+    """Write the linear, ridge and lasso predictions of newly arrived
+    records, from saved preparation and models only. Without ``state_dir``
+    the models are first trained on the exam records and saved."""
+    if state_dir is None:
+        state_dir = scratch_path(spark, "exam-model")
+        save_state(context(spark, base), state_dir)
+    intake = read_table(spark, base, "exam_intake")
+    scored = [score_with_state(intake, load_state(spark, state_dir, m), degree=1).select(KEY, F.lit(m).alias("model"), "predicted")
+              for m in ("linear", "ridge", "lasso")]
+    return materialize(reduce(DataFrame.union, scored), "intake-scores")
+
+
 def exam_score_scoring(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
     """Score every record with a saved degree-2 model. Without ``state_dir``
     the model is trained on the same table first and saved to the shared

@@ -134,7 +134,13 @@ def sales_dashboard_refresh(spark: SparkSession, base: str, table_dir: str | Non
 
 
 def rfm_scores(spark: SparkSession, base: str) -> DataFrame:
-    return retail.rfm_scores(retail.rfm_metrics(sales_fact(spark, base)))
+    # The metrics are read for the cuts and again for the scores.
+    return retail.rfm_scores(materialize(retail.rfm_metrics(materialize(sales_lines(spark, base), "sales-lines")), "rfm"))
+
+
+def rfm_segment_moves(spark: SparkSession, base: str) -> DataFrame:
+    """How patrons move between segments from month to month."""
+    return retail.rfm_segment_moves(sales_lines(spark, base))
 
 
 def rfm_segmentation(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
