@@ -84,9 +84,9 @@ def receipt_upsert(spark: SparkSession, base: str, table_dir: str | None = None)
     from sparkfolio.session import scratch_path
     table_dir = table_dir or scratch_path(spark, "receipt-state")
     feed = Tables(spark, base).receipts.withColumn("_batch", canon.utc_month(F.col("ingested_at")))
-    batches = sorted(r[0] for r in feed.select("_batch").distinct().collect() if r[0] is not None)
+    batches = sorted((r[0] for r in feed.select("_batch").distinct().collect()), key=lambda m: (m is None, str(m)))
     for b in batches:
-        upsert_receipts(feed.filter(F.col("_batch") == F.lit(b)).drop("_batch"), table_dir)
+        upsert_receipts(feed.filter(F.col("_batch").eqNullSafe(F.lit(b))).drop("_batch"), table_dir)
     return read_published(spark, table_dir).select(*retail.RECEIPT_COLS)
 
 
