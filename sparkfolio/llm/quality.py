@@ -1,12 +1,15 @@
 """Quality selection by importance resampling.
 
-Two bag-of-n-gram models over hashed words and word pairs say how likely a
-text is among good documents and among all documents. The log of their ratio
-is the text's importance weight. Adding Gumbel noise to the log weights and
-taking the k highest draws k documents without replacement, in proportion to
-their weights. k is the number of documents whose noisy weight reaches a cut
-that nearly all labelled good documents reach, so the draw needs no sort: it
-is what lies above the cut.
+Two bag-of-n-gram models over hashed words, word beginnings and runs of one
+word say how likely a text is among good documents and among all documents.
+The log of their ratio is the text's importance weight. N-grams whose counts
+may differ by chance are left out of it: in a long text, their noise would
+hide the few words that make it toxic.
+
+Adding Gumbel noise to the log weights and taking the k highest draws k
+documents without replacement, in proportion to their weights. k is the
+number of documents whose noisy weight reaches a cut that nearly all labelled
+good documents reach, so the draw needs no sort: it is what lies above the cut.
 """
 
 from __future__ import annotations
@@ -23,28 +26,37 @@ from pyspark.sql import functions as F
 from sparkfolio.session import materialize
 
 WORDS = re.compile(r"\w+|[^\w\s]+")
-BUCKETS = 1 << 14  # of hashed n-grams
+BUCKETS = 1 << 18  # of hashed words, and as many of hashed word beginnings
+BEGINNING = 5  # characters
+RUN = 5  # equal words in a row that count as one n-gram of their own, whatever the word
+DOUBT = 5.0  # standard errors by which an n-gram's count must differ from chance
+LEAST_WEIGHT = 0.7  # about log 2: the models must differ by a factor of two
 LABELLED = 20_000  # labelled documents that the target model and the cut are fitted on, at most
 GOOD_KEPT = 0.998  # share of labelled good documents above the cut
 REMEMBERED_WORDS = 400_000
 SEED = 11
 
 
-class WordHashes(dict):
-    """Hash of each word, remembered by the task that met it."""
+class WordBuckets(dict):
+    """Bucket of each word and, times BUCKETS, of its beginning (0 for a short
+    word), remembered by the task that met it. Bucket 0 is left for runs."""
 
     def __missing__(self, word: str) -> int:
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        self[word] = h = zlib.crc32(word.encode("utf-8", "replace"))
-        return h
+        hashed = lambda w: zlib.crc32(w.encode("utf-8", "replace")) % (BUCKETS - 1) + 1
+        self[word] = both = hashed(word) + BUCKETS * (hashed(word[:BEGINNING]) if len(word) > BEGINNING else 0)
+        return both
 
 
-def ngram_buckets(text: str, hashes: WordHashes) -> np.ndarray:
-    """Bucket of every word and every pair of adjacent words."""
-    h = np.fromiter(map(hashes.__getitem__, WORDS.findall(text.lower())), dtype="uint64")
-    pairs = (h[:-1] * np.uint64(0x9E3779B97F4A7C15) + h[1:] * np.uint64(0xC2B2AE3D27D4EB4F)) >> np.uint64(40)
-    return np.concatenate([h, pairs]).astype("int64") & (BUCKETS - 1)
+def ngram_buckets(text: str, buckets: WordBuckets) -> np.ndarray:
+    """Buckets of a text's words, of their beginnings and of runs."""
+    both = np.fromiter(map(buckets.__getitem__, WORDS.findall(text.lower())), dtype="int64")
+    words, beginnings = both % BUCKETS, both // BUCKETS
+    if (last := len(words) - RUN + 1) > 0:
+        again = np.logical_and.reduce([words[RUN - 1 :] == words[i : last + i] for i in range(RUN - 1)])
+        words[RUN - 1 :][again] = 0
+    return np.concatenate([words, beginnings[beginnings > 0] + BUCKETS])
 
 
 def labelled_ids(labels: DataFrame, key: str, most: int) -> DataFrame:
@@ -56,41 +68,52 @@ def labelled_ids(labels: DataFrame, key: str, most: int) -> DataFrame:
             .orderBy(F.xxhash64("labelled"), "labelled").limit(most))
 
 
-def ngram_weights(docs: DataFrame, picked: DataFrame, key: str, text: str) -> np.ndarray:
-    """Log ratio of each bucket's probability among good and all documents."""
+def ngram_weights(docs: DataFrame, picked: DataFrame, key: str, text: str) -> dict[int, float]:
+    """Log ratio of a bucket's probability among good and all documents.
+
+    Only buckets whose ratio can't be chance are given; elsewhere the models
+    count as equal. The error of a count follows from its squares by
+    document, so a word that one document repeats proves little.
+    """
     marked = docs.select(key, text).join(F.broadcast(picked.filter("good")), F.col(key) == F.col("labelled"), "left")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, totals = WordHashes(), np.zeros((2, BUCKETS), dtype="int64")
+        buckets, totals = WordBuckets(), np.zeros((3, 2 * BUCKETS))
         for rows in batches:
             for t, good in zip(rows["text"], rows["good"]):
                 if t:
-                    found = np.bincount(ngram_buckets(t, hashes), minlength=BUCKETS)
-                    totals[0] += found
+                    found, n = np.unique(ngram_buckets(t, buckets), return_counts=True)
+                    totals[0, found] += n
+                    totals[1, found] += n.astype("float64") ** 2
                     if good:
-                        totals[1] += found
-        yield pd.DataFrame({"bucket": np.arange(BUCKETS), "raw": totals[0], "target": totals[1]})
-
-    counts = (marked.select(F.col(text).alias("text"), F.col("good").isNotNull().alias("good"))
-              .mapInPandas(count, "bucket int, raw long, target long")
-              .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")))
-    raw, target = np.ones(BUCKETS), np.ones(BUCKETS)  # one more of each, so that none has probability 0
-    for b, r, t in counts.collect():  # one row per bucket
-        raw[b] += r
-        target[b] += t
-    if target.sum() == BUCKETS:
-        return np.zeros(BUCKETS)  # no good example: all texts weigh the same
-    return np.log(target / target.sum()) - np.log(raw / raw.sum())
-
-
-def log_weight(text: Column, weights: np.ndarray) -> Column:
+                        totals[2, found] += n
+        met = np.flatnonzero(totals[0])
+        yield pd.DataFrame({"bucket": met, "raw": totals[0, met], "squares": totals[1, met], "target": totals[2, met]})
+
+    counts = materialize(
+        marked.select(F.col(text).alias("text"), F.col("good").isNotNull().alias("good"))
+        .mapInPandas(count, "bucket int, raw double, squares double, target double")
+        .groupBy("bucket").agg(*(F.sum(c).alias(c) for c in ("raw", "squares", "target"))), "ngrams")
+    raw, target = counts.agg(F.sum("raw"), F.sum("target")).first()
+    if not target:
+        return {}  # no good example: all texts weigh the same
+    share = target / raw
+    expected = F.col("raw") * share
+    weight = F.log((F.col("target") + 1) / (expected + 1))  # one more of each, so that none has probability 0
+    error = F.sqrt(F.col("squares") * (share * (1 - share)) + 1)
+    sure = (F.abs(F.col("target") - expected) >= DOUBT * error) & (F.abs(weight) >= LEAST_WEIGHT)
+    return dict(counts.filter(sure).select("bucket", weight).collect())  # one row per bucket at most
+
+
+def log_weight(text: Column, weights: dict[int, float]) -> Column:
     """Importance weight of a text, as a logarithm; 0 for null and empty."""
 
     @F.pandas_udf("double")
     def weigh(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        hashes = WordHashes()
+        buckets, by_bucket = WordBuckets(), np.zeros(2 * BUCKETS)
+        by_bucket[list(weights)] = list(weights.values())
         for texts in batches:
-            yield pd.Series([float(weights[ngram_buckets(t, hashes)].sum()) if t else 0.0 for t in texts], dtype="float64")
+            yield pd.Series([float(by_bucket[ngram_buckets(t, buckets)].sum()) if t else 0.0 for t in texts], dtype="float64")
 
     return weigh(text)
 

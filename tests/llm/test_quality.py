@@ -25,6 +25,24 @@ def test_held_out_accuracy(spark):
     assert kept == again
 
 
+def test_few_toxic_words_in_long_texts(spark):
+    # Made-up insults in otherwise plain sentences.
+    rng = random.Random(5)
+    plain = ["".join(rng.choices("aeioulmnrst", k=6)) for _ in range(300)]
+    rows = []
+    for i in range(2000):
+        text = rng.choices(plain, k=rng.randint(100, 800))
+        if i % 5 == 0:
+            text[10:13] = rng.choices(["grobnik", "flunzer"], k=3)
+        rows.append((i, " ".join(text)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(1000)], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id for r in select_quality(docs, labels).select("doc_id").collect()}
+    unseen = range(1000, 2000)
+    assert sum(i in kept for i in unseen if i % 5) / 800 >= 0.98
+    assert sum(i in kept for i in unseen if i % 5 == 0) / 200 <= 0.1
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, None, 1.0), (1, "", 1.0), (2, "word " * 100_000, 1.0), (2, "word", 1.0)], "doc_id long, text string, log_weight double")
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
