@@ -19,7 +19,7 @@ def spark():
     )
     s.sparkContext.setLogLevel("ERROR")
     if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
+        s.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     yield s
 
 
