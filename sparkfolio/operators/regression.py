@@ -143,7 +143,7 @@ def _sql_moments(df: DataFrame, cols: list[str], group: str | None) -> dict:
 
 
 def _arrow_moments(df: DataFrame, features: list[str], target: str, degree: int,
-                   group: str | None, chunk: int = 8192) -> dict:
+                   group: str | None, chunk: int = 64) -> dict:
     p = len(features)
     terms = poly_terms(p, degree)
     q = len(terms) + 2
@@ -184,11 +184,9 @@ def _arrow_moments(df: DataFrame, features: list[str], target: str, degree: int,
     if gcol:
         src = src.withColumn(gcol, F.col(gcol).cast("long"))
     parts = src.mapInPandas(partials, schema)
-    # Element-wise sum of the partial chunks; each group holds at most one
-    # array per input partition.
-    summed = parts.groupBy("g", "chunk").agg(F.expr(
-        "aggregate(collect_list(v), array_repeat(cast(0.0 as double), max(size(v))),"
-        " (acc, x) -> zip_with(acc, x, (a, b) -> a + b))").alias("v"))
+    # One sum per place in the chunk, so no task holds the partial arrays of many others.
+    total = F.array_compact(F.array(*[F.sum(F.get("v", F.lit(i))) for i in range(chunk)]))
+    summed = parts.groupBy("g", "chunk").agg(total.alias("v"))
     by_group: dict = {}
     for r in summed.collect():
         by_group.setdefault(r["g"], {})[r["chunk"]] = r["v"]
