@@ -31,6 +31,8 @@ def value_bucket(df: DataFrame, value: str, out: str, buckets: int, rel_err: flo
     """Add ``out``: the approximate-quantile range bucket of column ``value``."""
     probs = [i / buckets for i in range(1, buckets)]
     cuts = df.approxQuantile(value, probs, rel_err) if buckets > 1 else []
+    if not cuts:
+        return df.withColumn(out, F.lit(0))
     splits = [float("-inf")] + sorted(set(float(c) for c in cuts)) + [float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol=value, outputCol=out, handleInvalid="keep")
     return bucketizer.transform(df).withColumn(out, F.col(out).cast("int"))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkfolio.functions import canon
-from sparkfolio.functions.ordering import keys_at_positions, value_bucket
+from sparkfolio.functions.ordering import value_bucket
 from sparkfolio.session import materialize
 
 RECEIPT_COLS = ["receipt_id", "patron_id", "shop_id", "channel", "payment_method", "status",
@@ -267,33 +267,39 @@ def dashboard_aggregate(fact: DataFrame) -> DataFrame:
 
 # --- exact quantiles without a single-task buffer -------------------------
 
-def exact_quantiles(df: DataFrame, col: str, probs: list[float], buckets: int = 256) -> list[float | None]:
+VALUES_IN_ORDER = 500_000  # distinct values that one task puts in order
+
+
+def exact_quantiles(df: DataFrame, col: str, probs: list[float], buckets: int | None = None) -> list[float | None]:
     """Linearly interpolated quantiles at position p*(n-1), exactly.
 
-    Rows are range-bucketed by approximate quantiles; only the buckets that
-    hold the needed order statistics are ranked, so no task ever holds more
-    than a bucket's rows.
+    Rows are first counted per value, so a frequent value is one row from
+    then on. The counts are split into value ranges, by default as many as
+    keep VALUES_IN_ORDER of them in one, and only the ranges that hold a
+    wanted position are put in order.
     """
-    d = df.select(F.col(col).cast("double").alias("_x")).filter(F.col("_x").isNotNull())
-    d = d.withColumn("_id", F.monotonically_increasing_id())
-    b = value_bucket(d, "_x", "_b", buckets)
-    n = b.count()
+    x = F.col(col).cast("double").alias("_x")
+    counted = materialize(df.select(x).filter(F.col("_x").isNotNull()).groupBy("_x").agg(F.count("*").alias("_n")), "value-counts")
+    buckets = buckets or 1 + counted.count() // VALUES_IN_ORDER
+    ranged = value_bucket(counted, "_x", "_b", buckets, rel_err=1 / (4 * buckets))
+    held = sorted(tuple(r) for r in ranged.groupBy("_b").agg(F.sum("_n")).collect())  # one row per range
+    n = sum(count for _, count in held)
     if n == 0:
         return [None for _ in probs]
-    need = set()
-    for p in probs:
-        pos = p * (n - 1)
-        need.add(int(pos) + 1)
-        need.add(min(int(pos) + 2, n))
-    keys = keys_at_positions(b, "_b", ["_x", "_id"], sorted(need))
-    out = []
-    for p in probs:
-        pos = p * (n - 1)
-        lo, frac = int(pos), pos - int(pos)
-        a = keys[lo + 1][0]
-        c = keys[min(lo + 2, n)][0]
-        out.append(a + (c - a) * frac)
-    return out
+    lows = [int(p * (n - 1)) for p in probs]
+    wanted = {}  # position from 0 -> its range and its place there
+    for position in {*lows, *(min(low + 1, n - 1) for low in lows)}:
+        before = 0
+        for bucket, count in held:
+            if position < before + count:
+                wanted[position] = (bucket, position - before)
+                break
+            before += count
+    up_to = F.sum("_n").over(Window.partitionBy("_b").orderBy("_x"))
+    found = ranged.filter(F.col("_b").isin(sorted({b for b, _ in wanted.values()}))).withColumn("_up_to", up_to).agg(
+        *[F.min(F.when((F.col("_b") == b) & (F.col("_up_to") > place), F.col("_x"))) for b, place in wanted.values()]).first()
+    value = dict(zip(wanted, found))
+    return [value[low] + (value[min(low + 1, n - 1)] - value[low]) * (p * (n - 1) - low) for p, low in zip(probs, lows)]
 
 
 # --- RFM -----------------------------------------------------------------
@@ -319,33 +325,8 @@ def _score(x: Column, cuts: list[float], recent_high: bool) -> Column:
     return (F.lit(5) - below) if recent_high else (F.lit(1) + below)
 
 
-# Largest number of distinct values the single-pass exact percentile may hold
-# in one aggregation buffer; above it the bucketed exact quantiles are used.
-PERCENTILE_BUFFER_MAX = 1_000_000
-
-
-def quantile_cuts(df: DataFrame, cols: list[str], probs: list[float]) -> dict[str, list[float | None]]:
-    """Exact interpolated quantiles of several columns.
-
-    A first pass estimates each column's distinct count; columns that fit
-    the buffer bound are answered by one ``percentile`` aggregate (it keeps a
-    value -> count map), the rest by ``exact_quantiles``.
-    """
-    est = df.agg(*[F.approx_count_distinct(c).alias(c) for c in cols]).first()
-    small = [c for c in cols if (est[c] or 0) <= PERCENTILE_BUFFER_MAX]
-    out: dict[str, list[float | None]] = {}
-    if small:
-        arr = F.array(*[F.lit(p) for p in probs])
-        r = df.agg(*[F.percentile(F.col(c).cast("double"), arr).alias(c) for c in small]).first()
-        out.update({c: list(r[c]) if r[c] is not None else [None] * len(probs) for c in small})
-    for c in cols:
-        if c not in out:
-            out[c] = exact_quantiles(df, c, probs)
-    return out
-
-
 def rfm_scores(rfm: DataFrame, probs: tuple[float, ...] = (0.2, 0.4, 0.6, 0.8)) -> DataFrame:
-    cuts = quantile_cuts(rfm, ["recency_days", "frequency", "monetary_vnd"], list(probs))
+    cuts = {c: exact_quantiles(rfm, c, list(probs)) for c in ("recency_days", "frequency", "monetary_vnd")}
     s = rfm.withColumns({
         "r_score": _score(F.col("recency_days"), cuts["recency_days"], True).cast("int"),
         "f_score": _score(F.col("frequency"), cuts["frequency"], False).cast("int"),

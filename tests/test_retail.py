@@ -1,6 +1,8 @@
 import datetime as dt
 import itertools
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from sparkfolio.operators import funnel, retail
@@ -97,10 +99,18 @@ def test_rfm_scores_ties_score_equally(spark):
 def test_exact_quantiles_match_percentile(spark):
     df = spark.createDataFrame([(float(v),) for v in [5, 1, 9, 3, 3, 7, 2, 8]], "x double")
     got = retail.exact_quantiles(df, "x", [0.2, 0.5, 0.8], buckets=3)
-    import numpy as np
     assert np.allclose(got, np.percentile([5, 1, 9, 3, 3, 7, 2, 8], [20, 50, 80]))
 
 
+@pytest.mark.parametrize("buckets", [None, 1, 7])
+def test_exact_quantiles_with_a_frequent_value(spark, buckets):
+    values = [1.0] * 500 + [float(v % 97) for v in range(400)]
+    df = spark.createDataFrame([(v,) for v in [*values, None]], "x double")
+    probs = [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]
+    assert np.allclose(retail.exact_quantiles(df, "x", probs, buckets), np.quantile(values, probs))
+    assert retail.exact_quantiles(df.filter("x is null"), "x", probs, buckets) == [None] * 6
+
+
 def test_funnel_published_dropoff(spark):
     counts = spark.createDataFrame([(k, s, n) for k, s, n in zip(range(1, 6), ["a"] * 5, [5000, 4000, 2500, 1500, 1000])],
                                    "step_no int, step string, users long")
