@@ -4,7 +4,9 @@ Two bag-of-n-gram models over hashed words, word beginnings and runs of one
 word say how likely a text is among good documents and among all documents.
 The log of their ratio is the text's importance weight. N-grams whose counts
 may differ by chance are left out of it: in a long text, their noise would
-hide the few words that make it toxic.
+hide the few words that make it toxic. A rare word that marks toxic texts shows
+best among labelled documents, where its absence from the good ones is telling;
+in the whole corpus it may merely not have been labelled.
 
 Adding Gumbel noise to the log weights and taking the k highest draws k
 documents without replacement, in proportion to their weights. k is the
@@ -29,7 +31,7 @@ WORDS = re.compile(r"\w+|[^\w\s]+")
 BUCKETS = 1 << 18  # of hashed words, and as many of hashed word beginnings
 BEGINNING = 5  # characters
 RUN = 5  # equal words in a row that count as one n-gram of their own, whatever the word
-DOUBT = 5.0  # standard errors by which an n-gram's count must differ from chance
+DOUBT = 3.0  # standard errors by which an n-gram's count must differ from chance; chosen on held-out labels
 LEAST_WEIGHT = 0.7  # about log 2: the models must differ by a factor of two
 LABELLED = 20_000  # labelled documents that the target model and the cut are fitted on, at most
 GOOD_KEPT = 0.998  # share of labelled good documents above the cut
@@ -72,37 +74,46 @@ def ngram_weights(docs: DataFrame, picked: DataFrame, key: str, text: str) -> di
     """Log ratio of a bucket's probability among good and all documents.
 
     Only buckets whose ratio can't be chance are given; elsewhere the models
-    count as equal. The error of a count follows from its squares by
-    document, so a word that one document repeats proves little.
+    count as equal. The count among good documents is held against all
+    documents and against the labelled ones; either can show a difference.
+    The error of a count follows from its squares by document, so a word that
+    one document repeats proves little.
     """
-    marked = docs.select(key, text).join(F.broadcast(picked.filter("good")), F.col(key) == F.col("labelled"), "left")
+    marked = docs.select(key, text).join(F.broadcast(picked), F.col(key) == F.col("labelled"), "left")
+    sums = ["raw", "squares", "known", "known_squares", "target"]
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        buckets, totals = WordBuckets(), np.zeros((3, 2 * BUCKETS))
+        buckets, totals = WordBuckets(), np.zeros((len(sums), 2 * BUCKETS))
         for rows in batches:
-            for t, good in zip(rows["text"], rows["good"]):
+            for t, known, good in zip(rows["text"], rows["known"], rows["good"]):
                 if t:
                     found, n = np.unique(ngram_buckets(t, buckets), return_counts=True)
+                    squares = n.astype("float64") ** 2
                     totals[0, found] += n
-                    totals[1, found] += n.astype("float64") ** 2
-                    if good:
+                    totals[1, found] += squares
+                    if known:
                         totals[2, found] += n
+                        totals[3, found] += squares
+                    if good:
+                        totals[4, found] += n
         met = np.flatnonzero(totals[0])
-        yield pd.DataFrame({"bucket": met, "raw": totals[0, met], "squares": totals[1, met], "target": totals[2, met]})
+        yield pd.DataFrame({"bucket": met} | {c: t[met] for c, t in zip(sums, totals)})
 
     counts = materialize(
-        marked.select(F.col(text).alias("text"), F.col("good").isNotNull().alias("good"))
-        .mapInPandas(count, "bucket int, raw double, squares double, target double")
-        .groupBy("bucket").agg(*(F.sum(c).alias(c) for c in ("raw", "squares", "target"))), "ngrams")
-    raw, target = counts.agg(F.sum("raw"), F.sum("target")).first()
+        marked.select(F.col(text).alias("text"), F.col("good").isNotNull().alias("known"), F.coalesce("good", F.lit(False)).alias("good"))
+        .mapInPandas(count, ", ".join(["bucket int", *(f"{c} double" for c in sums)]))
+        .groupBy("bucket").agg(*(F.sum(c).alias(c) for c in sums)), "ngrams")
+    raw, known, target = counts.agg(F.sum("raw"), F.sum("known"), F.sum("target")).first()
     if not target:
         return {}  # no good example: all texts weigh the same
-    share = target / raw
-    expected = F.col("raw") * share
-    weight = F.log((F.col("target") + 1) / (expected + 1))  # one more of each, so that none has probability 0
-    error = F.sqrt(F.col("squares") * (share * (1 - share)) + 1)
-    sure = (F.abs(F.col("target") - expected) >= DOUBT * error) & (F.abs(weight) >= LEAST_WEIGHT)
-    return dict(counts.filter(sure).select("bucket", weight).collect())  # one row per bucket at most
+
+    def differs(count: str, squares: str, share: float) -> Column:
+        error = F.sqrt(F.col(squares) * (share * (1 - share)) + 1)
+        return F.abs(F.col("target") - F.col(count) * share) >= DOUBT * error
+
+    weight = F.log((F.col("target") + 1) / (F.col("raw") * (target / raw) + 1))  # one more of each, so that none has probability 0
+    sure = differs("raw", "squares", target / raw) | differs("known", "known_squares", target / known)
+    return dict(counts.filter(sure & (F.abs(weight) >= LEAST_WEIGHT)).select("bucket", weight).collect())  # one row per bucket at most
 
 
 def log_weight(text: Column, weights: dict[int, float]) -> Column:

@@ -43,6 +43,25 @@ def test_few_toxic_words_in_long_texts(spark):
     assert sum(i in kept for i in unseen if i % 5 == 0) / 200 <= 0.1
 
 
+def test_rare_toxic_words(spark):
+    # Made-up insults, each in few of the otherwise plain texts.
+    rng = random.Random(8)
+    plain = ["".join(rng.choices("aeioulmnrst", k=5)) for _ in range(300)]
+    insults = ["".join(rng.choices("bdfgkpvz", k=5)) for _ in range(16)]
+    rows = []
+    for i in range(4000):
+        text = rng.choices(plain, k=rng.randint(30, 200))
+        if i % 20 == 0:
+            text[10:13] = rng.choices(insults, k=3)
+        rows.append((i, " ".join(text)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, int(i % 20 == 0)) for i in range(2000)], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id for r in select_quality(docs, labels).select("doc_id").collect()}
+    unseen = range(2000, 4000)
+    assert sum(i in kept for i in unseen if i % 20) / 1900 >= 0.98
+    assert sum(i in kept for i in unseen if i % 20 == 0) / 100 <= 0.1
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, None, 1.0), (1, "", 1.0), (2, "word " * 100_000, 1.0), (2, "word", 1.0)], "doc_id long, text string, log_weight double")
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
