@@ -1,6 +1,6 @@
 import pytest
 
-from sparkfolio.llm.pages import classify, extract_main_text, grow_tree, labelled_blocks
+from sparkfolio.llm.pages import classify, extract_main_text, grow_tree, labelled_blocks, page_text
 
 # Pages made up for these tests, with the text that a reader would call the article.
 PAGES = {
@@ -40,3 +40,8 @@ def test_long_page_and_empty_table(spark):
     df = spark.createDataFrame([(1, "<article>" + "<p>some words here</p>" * 50_000)], "page_id long, html string")
     assert extract_main_text(df).first().text.count("\n") == 49_999
     assert extract_main_text(df.limit(0)).count() == 0
+
+
+def test_text_after_an_empty_drawing():
+    tree = grow_tree(*labelled_blocks())
+    assert page_text("<article><p>One.</p><svg class=x /><p>Two.</p><svg><text>no</text></svg><p>Three.</p></article>", tree) == "One.\nTwo.\nThree."
