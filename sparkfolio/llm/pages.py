@@ -29,12 +29,14 @@ INLINE = frozenset(
 )
 # Elements without text of the page; what they hold isn't markup.
 MUTE = "script|style|noscript|template|textarea|select|iframe|svg|object|title|head"
-ASIDE = frozenset("nav aside footer form button menu dialog fieldset".split())  # never part of an article
+ASIDE = frozenset("nav aside footer button menu dialog fieldset".split())  # never part of an article
 ARTICLE = frozenset("article main".split())
-# Words in an element's class, id or role that say that it isn't the article.
+# Words in an element's class, id or role that hint that it isn't the article, unless it is what all of the page stands in.
 NOTICE = re.compile(
     r"\b(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|copyright|disqus|footer|login|menu|nav\w*|newsletter"
     r"|notice|popup|promo\w*|related|reply|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)\b", re.I)
+LAYOUT = re.compile(r"(?<![\w-])(?:has|no|with|without)[_-][\w-]+", re.I)  # names that tell what stands beside the text, or doesn't
+LONG, FEW_LINKS = 15, 0.3  # words of a block that must be text of the page, and its share of links at most
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 TOKEN = re.compile(
@@ -46,27 +48,56 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 PLAIN, IN_ARTICLE, IN_ASIDE = 0, 1, 2
 
 
-def holder_of(name: str, attributes: str, outer: int) -> int:
+def holder_of(name: str, outer: int) -> int:
     """Kind of element that text below this one belongs to."""
     if outer == IN_ASIDE or name in ASIDE or (name == "header" and outer == PLAIN):
         return IN_ASIDE
-    if attributes and name != "body" and any(NOTICE.search(re.sub(r"[_-]", " ", "".join(m))) for m in NAMES.findall(attributes)):
-        return IN_ASIDE
     return IN_ARTICLE if name in ARTICLE else outer
 
 
+def hints_aside(name: str, attributes: str) -> bool:
+    """Whether an element looks like a notice, but might hold the article."""
+    names = ("".join(m) for m in NAMES.findall(attributes or "")) if name != "body" else ()
+    return name == "form" or any(NOTICE.search(re.sub(r"[_-]", " ", LAYOUT.sub(" ", n))) for n in names)
+
+
+def wrappers(blocks: list[tuple], parents: list[int]) -> set[int]:
+    """Regions that hold the article although they look like notices.
+
+    A notice stands beside the article. So while no text of the page lies
+    directly in a region, the article is in the inner region with most text.
+    Region 0 is the page; ``parents`` has the region around each.
+    """
+    own = [0] * len(parents)
+    for _, words, links, holder, region in blocks:
+        if holder != IN_ASIDE and links <= FEW_LINKS and (words >= LONG or holder == IN_ARTICLE):
+            own[region] += words
+    total, inner = own.copy(), [0] * len(parents)
+    for region in range(len(parents) - 1, 0, -1):
+        outer = parents[region]
+        total[outer] += total[region]
+        if total[region] and (not inner[outer] or total[region] >= total[inner[outer]]):
+            inner[outer] = region
+    found, region = {0}, 0
+    while not own[region] and inner[region]:
+        region = inner[region]
+        found.add(region)
+    return found
+
+
 def text_blocks(page: str) -> list[tuple[str, int, float, int]]:
     """(text, words, share of words in links, holder) of each block."""
-    blocks: list[tuple[str, int, float, int]] = []
+    blocks: list[tuple[str, int, float, int, int]] = []
     parts: list[str] = []
-    stack: list[tuple[str, int]] = []
-    holder, linked, link_words, at = PLAIN, False, 0, 0
+    stack: list[tuple[str, int, int]] = []
+    parents = [0]  # of regions that look like notices
+    holder, region, linked, link_words, at = PLAIN, 0, False, 0, 0
 
     def end_block() -> None:
         nonlocal link_words
         words = html.unescape("".join(parts)).split()
         if words:
-            blocks.append((" ".join(words), len(words), min(1.0, link_words / len(words)), holder))
+            blocks.append((" ".join(words), len(words), min(1.0, link_words / len(words)), holder, region))
         parts.clear()
         link_words = 0
 
@@ -87,22 +118,26 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int]]:
         if name in VOID or name == "p" or (name in INLINE and not (m[4] and NAMES.search(m[4]))) and not m[2]:
             continue
         if not m[2]:
-            inside = holder_of(name, m[4], holder)
-            if inside != holder and name in INLINE:
+            inside, within = holder_of(name, holder), region
+            if inside != IN_ASIDE and hints_aside(name, m[4]):
+                within = len(parents)
+                parents.append(region)
+            if (inside, within) != (holder, region) and name in INLINE:
                 end_block()
-            stack.append((name, holder))
-            holder = inside
-        elif any(n == name for n, _ in stack):
+            stack.append((name, holder, region))
+            holder, region = inside, within
+        elif any(n == name for n, _, _ in stack):
             while stack:  # elements left open end with the one around them
-                n, outer = stack.pop()
-                if outer != holder:
+                n, *outer = stack.pop()
+                if outer != [holder, region]:
                     end_block()
-                holder = outer
+                holder, region = outer
                 if n == name:
                     break
     parts.append(page[at:])
     end_block()
-    return blocks
+    open_regions = wrappers(blocks, parents)
+    return [(text, words, links, kind if r in open_regions else IN_ASIDE) for text, words, links, kind, r in blocks]
 
 
 def block_features(blocks: list[tuple[str, int, float, int]]) -> np.ndarray:

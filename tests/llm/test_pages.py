@@ -42,6 +42,15 @@ def test_long_page_and_empty_table(spark):
     assert extract_main_text(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("wrapper", ["div class='content has-sidebar'", "div class=no-sidebar", "div id='with-comments'", "form action='/'", "div class='widget'"])
+@pytest.mark.parametrize("element", ["div", "article"])
+def test_wrapper_that_looks_like_a_notice(wrapper, element):
+    # Made-up page: an article and a reader's comment in one wrapper.
+    article, comment = "plain text " * 30, "I like this very much " * 5
+    page = f"<{wrapper}><{element}><p>{article}</p></{element}><div class=comments><p>{comment}</p></div></{wrapper.split()[0]}>"
+    assert page_text(page, grow_tree(*labelled_blocks())) == article.strip()
+
+
 def test_text_after_an_empty_drawing():
     tree = grow_tree(*labelled_blocks())
     assert page_text("<article><p>One.</p><svg class=x /><p>Two.</p><svg><text>no</text></svg><p>Three.</p></article>", tree) == "One.\nTwo.\nThree."
