@@ -8,12 +8,17 @@ two stages: those smaller than their successor directly, the others by
 scanning the buckets of first bytes in order, which places each before a
 suffix that is already sorted. Windows repeat if their common prefix with a
 neighbour in that order is as long as a window.
+
+A passage that stands in ever new surroundings gives its anchors a distinct
+segment per document. The windows of such crowded anchors meet one by one, each
+by its own digest, so that no task has to hold them all.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from hashlib import md5
 from operator import eq
 
 import numpy as np
@@ -27,6 +32,7 @@ LEAST = 200  # bytes of a repeated string
 GRAM = 32  # bytes of an anchor
 SLICE = 1 << 20  # bytes of text examined at once
 SORTED = 1 << 18  # windows sorted at once
+CROWDED = 4096  # occurrences from which an anchor's windows meet one by one; sorted together, each may take 20 KB
 BROADCAST = 4_000_000  # repeated anchors that are sent to all tasks (8 bytes each); more are joined
 
 SEGMENT = "anchor long, segment binary, windows int, last int, copies int, digest binary, start long, end long"
@@ -158,24 +164,44 @@ def frame(rows: list[tuple], schema: str) -> pd.DataFrame:
 
 
 def anchor_counts(texts: DataFrame, least: int) -> DataFrame:
-    """Anchors that occur more than once."""
+    """Anchors that occur more than once, and how often."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [anchors(data, allowed, least)[0] for data, allowed, _ in text_slices(batch["digest"], batch["text"], least)]
             anchor, n = np.unique(np.concatenate([*found, np.zeros(0, dtype="int64")]), return_counts=True)
-            yield pd.DataFrame({"anchor": anchor, "n": np.minimum(n, 2).astype("int32")})
-
-    return texts.mapInPandas(count, "anchor long, n int").groupBy("anchor").agg(F.sum("n").alias("n")).filter("n > 1").select("anchor")
-
-
-def cut_segments(texts: DataFrame, repeated: np.ndarray | None, least: int) -> DataFrame:
+            yield pd.DataFrame({"anchor": anchor, "n": n.astype("int32")})
+
+    return texts.mapInPandas(count, "anchor long, n int").groupBy("anchor").agg(F.sum("n").alias("n")).filter("n > 1")
+
+
+def lone_windows(segments: list[tuple[bytes, int, list]], least: int) -> list[tuple]:
+    """Rows for the windows of segments (bytes, windows, places), each a
+    segment of its own that its digest stands for. Windows met twice are
+    settled: their spans are given, and one copy goes on."""
+    named = [([md5(text[i : i + least]).digest() for i in range(windows)], where) for text, windows, where in segments]
+    met: Counter = Counter()
+    for names, where in named:
+        for name in names:
+            met[name] += len(where)
+    key = lambda name: int.from_bytes(name[:8], "big", signed=True)
+    out = [(key(name), name, 1, 0, 2, None, None, None) for name, n in met.items() if n > 1]
+    for names, where in named:
+        several = np.array([met[name] > 1 for name in names])
+        out += [(key(d), None, 0, 0, 0, d, s + a, s + b + least) for a, b in runs(several) for d, s in set(where)]
+        out += [(key(names[i]), names[i], 1, 0, 1, where[0][0], where[0][1] + i, None) for i in np.flatnonzero(~several).tolist()]
+    return out
+
+
+def cut_segments(texts: DataFrame, repeated: np.ndarray | None, crowded: np.ndarray, least: int) -> DataFrame:
     """Segments of repeated anchors: all of ``repeated``, or those in column
     ``anchors`` of each text.
 
     Segments that a batch has twice are settled there: their spans are
     given, and one copy of the segment goes on for the others to find.
+    Segments of ``crowded`` anchors go on as single windows.
     """
+    split = texts.sparkSession.sparkContext.broadcast(frozenset(crowded.tolist()))
     shared = None if repeated is None else texts.sparkSession.sparkContext.broadcast(repeated)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -199,14 +225,20 @@ def cut_segments(texts: DataFrame, repeated: np.ndarray | None, least: int) -> D
                     if (end := text.find(b"\0")) >= 0:
                         text = text[:end]
                     met.setdefault((a, text, l - f + 1, s - f), []).append((digest, offset + f - begin))
-            out = []
+            out, lone, size = [], [], 0
             for (a, text, windows, last), where in met.items():
-                if len(where) == 1:
+                if a in split.value:
+                    lone.append((text, windows, where))
+                    size += windows
+                    if size >= SORTED:
+                        yield frame(lone_windows(lone, least), SEGMENT)
+                        lone, size = [], 0
+                elif len(where) == 1:
                     out.append((a, text, windows, last, 1, where[0][0], where[0][1], None))
                 else:
                     out.append((a, text, windows, last, 2, None, None, None))
                     out += [(int.from_bytes(d[:8], "big", signed=True), None, 0, 0, 0, d, s, s + windows - 1 + least) for d, s in set(where)]
-            yield frame(out, SEGMENT)
+            yield frame(out + lone_windows(lone, least), SEGMENT)
 
     return texts.mapInPandas(cut, SEGMENT)
 
@@ -236,7 +268,7 @@ def repeated_spans(segments: DataFrame, least: int) -> DataFrame:
                 if a != current:
                     if group:
                         groups.append(group)
-                        size += sum(w for _, w, _ in group) if len(group) > 1 else 0
+                        size += sum(w for _, w, _ in group)
                     group, current = {}, a
                     if size >= SORTED:
                         out += solve(groups)
@@ -287,11 +319,12 @@ def remove_repeats(docs: DataFrame, least: int = LEAST, key: str = "doc_id", tex
     rows = docs.select(key, F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("digest", F.unhex(F.md5("text")))
     texts = rows.filter(F.octet_length("text") >= least).select("digest", "text")
     repeated = materialize(anchor_counts(texts, least), "anchors")
+    crowded = repeated.filter(F.col("n") >= CROWDED).select("anchor").toArrow()["anchor"].to_numpy()  # few: each stands for CROWDED places
     if repeated.count() <= BROADCAST:
-        known = np.sort(repeated.toArrow()["anchor"].to_numpy())
-        segments = cut_segments(texts, known, least)
+        known = np.sort(repeated.select("anchor").toArrow()["anchor"].to_numpy())
+        segments = cut_segments(texts, known, crowded, least)
     else:
-        segments = cut_segments(with_anchors(texts, repeated, least), None, least)
+        segments = cut_segments(with_anchors(texts, repeated.select("anchor"), least), None, crowded, least)
     spans = materialize(repeated_spans(segments, least), "spans")
     # Equal texts have equal spans, so a digest stands for all its documents.
     listed = spans.groupBy("digest").agg(F.collect_set(F.struct("start", "end")).alias("spans"))

@@ -38,8 +38,9 @@ def odd_texts():
     return texts + texts[20:30] + [near.replace("ion", "iom", 1), near.replace("the", "thee", 2), near[50:]]
 
 
-@pytest.mark.parametrize("slice_bytes, broadcast", [(1 << 20, 4_000_000), (700, 4_000_000), (1 << 20, 0)])
-def test_equals_window_by_window(spark, monkeypatch, slice_bytes, broadcast):
+@pytest.mark.parametrize("slice_bytes, broadcast, crowded", [(1 << 20, 4_000_000, 4096), (700, 4_000_000, 4096), (1 << 20, 0, 4096), (1 << 20, 4_000_000, 5), (700, 0, 2)])
+def test_equals_window_by_window(spark, monkeypatch, slice_bytes, broadcast, crowded):
+    monkeypatch.setattr(repeats, "CROWDED", crowded)
     monkeypatch.setattr(repeats, "SLICE", slice_bytes)
     monkeypatch.setattr(repeats, "BROADCAST", broadcast)
     monkeypatch.setattr(repeats, "SORTED", 5000)
@@ -62,3 +63,21 @@ def test_suffix_order_is_exact():
 
 def test_empty_table(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_passage_in_many_surroundings_is_spread(spark, monkeypatch):
+    rng = random.Random(4)
+    some = lambda n: "".join(rng.choices("abcdefghij ", k=n))
+    passage = some(400)
+    docs = spark.createDataFrame([(i, some(300) + passage + some(300)) for i in range(5000)], "doc_id long, text string")
+    most, spans = [], repeats.repeated_spans
+
+    def watched(segments, least):
+        distinct = segments.filter("segment is not null").groupBy("anchor").agg({"segment": "count"})
+        most.append(distinct.agg({"count(segment)": "max"}).first()[0])
+        return spans(segments, least)
+
+    monkeypatch.setattr(repeats, "repeated_spans", watched)
+    monkeypatch.setattr(repeats, "CROWDED", 500)
+    assert repeats.remove_repeats(docs).filter("n_removed between 400 and 430").count() == 5000
+    assert most[0] < 500
