@@ -25,10 +25,19 @@ def keep_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     return select_quality(docs, read_table(spark, base, "labels")).select(*docs.columns)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Rows with a key of their own, ``row``, since ids may be missing or
+    repeated. They are written, so that every use sees the same keys."""
+    return materialize(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    groups = near_duplicates(docs, shingle=4, bits=4)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """One row of each near-duplicate group: the one with the smallest id,
+    or any if none has an id."""
+    rows = numbered(docs)
+    groups = near_duplicates(rows, shingle=4, bits=4, key="row").join(rows.select("row", "doc_id"), "row")
+    first = groups.groupBy("component_id").agg(F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("row"))
+    return rows.join(first.select("row"), "row", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -39,8 +48,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, base: str) -> DataFr
 
 def mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents as often as the mix takes them."""
-    taken = mix_sources(docs).filter("copies > 0").select("doc_id", "copies")
-    return docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns)
+    rows = numbered(docs)
+    taken = mix_sources(rows, key="row").filter("copies > 0").select(F.col("doc_id").alias("row"), "copies")
+    return rows.join(taken, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns)
 
 
 def write_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

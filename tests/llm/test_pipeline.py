@@ -20,3 +20,14 @@ def test_stages_keep_columns_and_rows(spark, data_root):
     result = corpus_pipeline.run(spark, base)
     n = result.count()
     assert 0 < n < before * 10 and sorted(r.slot for r in result.select("slot").collect()) == list(range(n))
+
+
+def test_rows_without_an_id_and_repeated_rows(spark):
+    # Made-up documents: one without an id, one that is there twice.
+    text = lambda word: " ".join(f"{word}{i}" for i in range(50))
+    rows = [(None, text("tree"), "a"), (1, text("river"), "a"), (1, text("river"), "a"), (2, text("stone"), "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 2]
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    assert sorted(r.doc_id or 0 for r in mixed.collect()) == [0, 1, 1, 2]
