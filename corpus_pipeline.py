@@ -42,8 +42,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents without benchmark passages."""
-    leaks = benchmark_matches(docs, read_table(spark, base, "benchmark"))
-    return docs.join(materialize(leaks.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti")
+    rows = numbered(docs)
+    leaks = benchmark_matches(rows, read_table(spark, base, "benchmark"), key="row").select(F.col("doc_id").alias("row"))
+    return rows.join(materialize(leaks.distinct(), "leaks"), "row", "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -31,3 +31,12 @@ def test_rows_without_an_id_and_repeated_rows(spark):
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 2]
     mixed = corpus_pipeline.mix(spark, docs, "")
     assert sorted(r.doc_id or 0 for r in mixed.collect()) == [0, 1, 1, 2]
+
+
+def test_benchmark_passage_in_a_row_without_an_id(spark, scratch):
+    # Made-up passage.
+    passage = " ".join(f"question{i}" for i in range(30))
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(scratch + "/benchmark.parquet")
+    docs = spark.createDataFrame([(None, "so " + passage), (None, "plain text"), (3, "more text")], "doc_id long, text string")
+    kept = corpus_pipeline.drop_contaminated(spark, docs, scratch)
+    assert sorted(r.text for r in kept.collect()) == ["more text", "plain text"]
