@@ -21,6 +21,7 @@ from sparkfolio.llm.sequences import write_training_order
 from sparkfolio.llm.simhash import near_duplicates
 from sparkfolio.llm.token_counts import count_tokens
 from sparkfolio.llm.topk import nearest_vectors
+from sparkfolio.llm.toxicity import score_toxicity
 from sparkfolio.sources.tables import read_table
 
 CONTEXT_TOKENS = 2048  # tokens that a model reads at once
@@ -97,3 +98,12 @@ def document_secrets(spark: SparkSession, base: str) -> DataFrame:
     base_spans = F.filter("secrets", lambda s: s["kind"].isin(BASE_KINDS))
     return docs.select("doc_id", *map(of_kind, BASE_KINDS), F.sha2(listed(base_spans), 256).alias("base_sha256"),
                        listed(F.col("secrets")).alias("spans"))
+
+
+def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity of each document, by a classifier that never saw the labels
+    of one document in five, so that its accuracy can be told from them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_table(spark, base, "labels").filter(~held_out)
+    scored = score_toxicity(read_table(spark, base, "documents").select("doc_id", "text"), labels)
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
