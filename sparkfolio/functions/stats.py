@@ -9,6 +9,7 @@ Shapiro-Wilk p-value) run on the driver on single result rows only.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -58,48 +59,37 @@ def normal_ppf(p: Column) -> Column:
     return F.when(F.abs(q) <= 0.425, central).otherwise(tail)
 
 
-def normal_pdf(z: Column) -> Column:
-    return F.exp(F.lit(-0.5) * z * z) / F.lit(math.sqrt(2 * math.pi))
-
-
 # --- scalar tails (driver side, single values) ---------------------------
 
 def normal_sf(z: float) -> float:
     return 0.5 * math.erfc(z / math.sqrt(2.0))
 
 
-def _gammainc_lower_series(a: float, x: float) -> float:
-    term = 1.0 / a
-    total = term
-    k = a
-    for _ in range(10000):
-        k += 1.0
-        term *= x / k
-        total += term
-        if abs(term) < abs(total) * 1e-16:
-            break
-    return total * math.exp(-x + a * math.log(x) - math.lgamma(a))
-
-
-def _gammainc_upper_cf(a: float, x: float) -> float:
-    tiny = 1e-300
-    b = x + 1.0 - a
-    c = 1.0 / tiny
-    d = 1.0 / b
-    h = d
-    for i in range(1, 10000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = tiny if abs(d) < tiny else d
-        c = b + an / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-16:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
+def continued_fraction(term: Callable[[int], tuple[float, float]]) -> float:
+    """a1 / (b1 + a2 / (b2 + ...)), where ``term(k)`` gives ak and bk.
+
+    It is evaluated from its far end, with twice as many terms each time
+    until the value stays the same.
+    """
+    terms, before, value = 16, None, 0.0
+    while value != before and terms < 1 << 18:
+        terms, before, value = 2 * terms, value, 0.0
+        for k in range(terms, 0, -1):
+            a, b = term(k)
+            value = a / (b + value)
+    return value
+
+
+def gamma_tail(a: float, x: float) -> float:
+    """Regularised upper incomplete gamma function Q(a, x)."""
+    front = math.exp(a * math.log(x) - x - math.lgamma(a))
+    if x < a + 1:  # 1 - x^a e^-x (1/a + x/(a(a+1)) + ...), whose terms soon shrink here
+        total, term, k = 0.0, 1 / a, 0
+        while total + term != total:
+            total, k = total + term, k + 1
+            term *= x / (a + k)
+        return max(0.0, 1 - front * total)
+    return front * continued_fraction(lambda k: (1.0 if k == 1 else (k - 1) * (a - k + 1), x - a + 2 * k - 1))
 
 
 def chi2_sf(x: float, df: float) -> float:
@@ -108,51 +98,25 @@ def chi2_sf(x: float, df: float) -> float:
         return None
     if x <= 0:
         return 1.0
-    a, y = df / 2.0, x / 2.0
-    if y < a + 1.0:
-        return max(0.0, 1.0 - _gammainc_lower_series(a, y))
-    return _gammainc_upper_cf(a, y)
-
-
-def _betacf(a: float, b: float, x: float) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = tiny if abs(d) < tiny else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-16:
-            break
-    return h
+    return gamma_tail(df / 2, x / 2)
 
 
 def betainc(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta I_x(a, b)."""
-    if x <= 0:
-        return 0.0
-    if x >= 1:
-        return 1.0
-    lbt = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(lbt) * _betacf(a, b, x) / a
-    return 1.0 - math.exp(lbt) * _betacf(b, a, 1.0 - x) / b
+    """Regularised incomplete beta function I_x(a, b)."""
+    if x <= 0 or x >= 1:
+        return float(x >= 1)
+    if x > (a + 1) / (a + b + 2):  # the fraction converges fast on the other side only
+        return 1 - betainc(b, a, 1 - x)
+
+    def term(k: int) -> tuple[float, float]:
+        m, odd = divmod(k - 1, 2)
+        if k == 1:
+            return 1.0, 1.0
+        over = (a + k - 2) * (a + k - 1)
+        return (-(a + m) * (a + b + m) if odd else m * (b - m)) * x / over, 1.0
+
+    log_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
+    return math.exp(log_front) / a * continued_fraction(term)
 
 
 def f_sf(f: float, d1: float, d2: float) -> float:

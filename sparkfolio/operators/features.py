@@ -36,13 +36,6 @@ def one_hot_vocabulary(df: DataFrame, cols: list[str]) -> DataFrame:
                     (F.col("code") == 0).alias("dropped"))
 
 
-def vocab_dict(vocab: DataFrame) -> dict[str, list[str]]:
-    out: dict[str, list[str]] = {}
-    for r in vocab.select("column", "level").orderBy("column", "level").collect():
-        out.setdefault(r["column"], []).append(r["level"])
-    return out
-
-
 def label_code(c: Column, levels: list[str]) -> Column:
     """Code of the level in ``levels`` (sorted); null for unknown levels."""
     expr = None

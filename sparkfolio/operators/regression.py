@@ -8,6 +8,10 @@ driver receives O(q^2) numbers however many rows there are. Solving the
 small systems (minimum-norm least squares, ridge, coordinate-descent lasso)
 then happens on the driver.
 
+Polynomial fits whose Gram matrix would be too large for the driver are found
+by conjugate gradients instead: each pass over the rows adds up two vectors of
+q numbers, and no q x q matrix exists anywhere.
+
 Cross-validation reuses the same pass: moments grouped by fold give every
 fold's training moments as total minus fold, so every penalty on the grid
 is scored without touching the rows again. Leave-one-out ridge needs row
@@ -17,6 +21,8 @@ to the executors.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
@@ -29,8 +35,10 @@ from pyspark.sql import types as T
 # Designs up to this many columns are reduced by one SQL aggregate; wider
 # (polynomial) designs go through Arrow batches.
 SQL_MOMENTS_MAX = 40
-# Largest expanded design accepted (the normal equations are q x q on the driver).
-MAX_TERMS = 4096
+# Terms up to which ``least_squares`` keeps a q x q matrix on the driver.
+GRAM_TERMS = 4096
+# Expanded values that a task holds at once.
+EXPANDED = 1 << 22
 
 
 # --- polynomial terms ----------------------------------------------------
@@ -54,18 +62,29 @@ def term_name(names: list[str], idx: tuple[int, ...]) -> str:
 
 
 def n_terms(p: int, degree: int) -> int:
-    from math import comb
-    return comb(p + degree, degree) - 1
+    return math.comb(p + degree, degree) - 1
 
 
-def expand_numpy(X: np.ndarray, terms: list[tuple[int, ...]]) -> np.ndarray:
-    out = np.empty((X.shape[0], len(terms)), dtype=np.float64)
-    for j, idx in enumerate(terms):
-        col = X[:, idx[0]].copy()
-        for i in idx[1:]:
-            col *= X[:, i]
-        out[:, j] = col
-    return out
+def expand(X: np.ndarray, degree: int) -> np.ndarray:
+    """All monomials of the rows of ``X``, in the order of ``poly_terms``.
+
+    A monomial whose first factor is column i is that column times one of
+    the next lower degree without columns before i; these lie side by side.
+    """
+    blocks, first = [X], range(X.shape[1])
+    for _ in range(degree - 1):
+        parts = [X[:, i : i + 1] * blocks[-1][:, start:] for i, start in enumerate(first)]
+        first = np.cumsum([0] + [part.shape[1] for part in parts[:-1]])
+        blocks.append(np.concatenate(parts, axis=1))
+    return np.concatenate(blocks, axis=1)
+
+
+def expanded_parts(pdf: pd.DataFrame, features: list[str], degree: int) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
+    """Rows with their monomials, few enough at a time to fit in memory."""
+    step = max(1, EXPANDED // max(1, n_terms(len(features), degree)))
+    for i in range(0, len(pdf), step):
+        part = pdf.iloc[i : i + step]
+        yield part, expand(part[features].to_numpy(dtype=np.float64), degree)
 
 
 def _q(name: str) -> str:
@@ -77,13 +96,6 @@ def term_sql(features: list[str], idx: tuple[int, ...]) -> str:
     return " * ".join(f"cast({_q(features[i])} as double)" for i in idx)
 
 
-def term_columns(features: list[str], degree: int) -> list[tuple[str, Column]]:
-    """(name, Column) of every monomial, built from SQL text so that wide
-    expansions cost one JVM call per term."""
-    return [(term_name(features, idx), F.expr(term_sql(features, idx)))
-            for idx in poly_terms(len(features), degree)]
-
-
 # --- moments -------------------------------------------------------------
 
 @dataclass
@@ -142,61 +154,47 @@ def _sql_moments(df: DataFrame, cols: list[str], group: str | None) -> dict:
     return out
 
 
-def _arrow_moments(df: DataFrame, features: list[str], target: str, degree: int,
-                   group: str | None, chunk: int = 64) -> dict:
-    p = len(features)
-    terms = poly_terms(p, degree)
-    q = len(terms) + 2
-    iu = np.triu_indices(q)
-    gcol = group
-
-    def partials(it):
-        def expand(X):
-            out = np.empty((X.shape[0], len(terms)), dtype=np.float64)
-            for j, idx in enumerate(terms):
-                col = X[:, idx[0]].copy()
-                for i in idx[1:]:
-                    col *= X[:, i]
-                out[:, j] = col
-            return out
+def summed_arrays(df: DataFrame, partial: Callable[[Iterator[pd.DataFrame]], dict[int, np.ndarray]],
+                  chunk: int = 64) -> dict[int, np.ndarray]:
+    """Sum of the arrays that ``partial`` makes of each partition, by key.
+
+    Arrays travel in chunks with one sum per place, so no task holds the
+    partial arrays of many others.
+    """
+    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for key, flat in partial(batches).items():
+            rows = [(int(key), c // chunk, flat[c : c + chunk].tolist()) for c in range(0, len(flat), chunk)]
+            yield pd.DataFrame(rows, columns=["key", "chunk", "v"])
 
-        acc: dict = {}
-        for pdf in it:
-            if len(pdf) == 0:
-                continue
-            X = pdf[features].to_numpy(dtype=np.float64)
-            y = pdf[target].to_numpy(dtype=np.float64)
-            Z = np.column_stack([np.ones(len(pdf)), expand(X), y])
-            keys = pdf[gcol].to_numpy() if gcol else np.zeros(len(pdf), dtype=np.int64)
-            for g in np.unique(keys):
-                Zg = Z[keys == g]
-                acc[g] = acc.get(g, 0.0) + Zg.T @ Zg
-        for g, M in acc.items():
-            flat = M[iu]
-            rows = [(int(g), c // chunk, flat[c:c + chunk].tolist()) for c in range(0, len(flat), chunk)]
-            yield pd.DataFrame(rows, columns=["g", "chunk", "v"])
-
-    schema = T.StructType([
-        T.StructField("g", T.LongType()), T.StructField("chunk", T.IntegerType()),
-        T.StructField("v", T.ArrayType(T.DoubleType())),
-    ])
-    src = df.select(*(features + [target] + ([gcol] if gcol else [])))
-    if gcol:
-        src = src.withColumn(gcol, F.col(gcol).cast("long"))
-    parts = src.mapInPandas(partials, schema)
-    # One sum per place in the chunk, so no task holds the partial arrays of many others.
     total = F.array_compact(F.array(*[F.sum(F.get("v", F.lit(i))) for i in range(chunk)]))
-    summed = parts.groupBy("g", "chunk").agg(total.alias("v"))
-    by_group: dict = {}
+    summed = df.mapInPandas(pieces, "key long, chunk int, v array<double>").groupBy("key", "chunk").agg(total.alias("v"))
+    by_key: dict = {}
     for r in summed.collect():
-        by_group.setdefault(r["g"], {})[r["chunk"]] = r["v"]
+        by_key.setdefault(r["key"], {})[r["chunk"]] = r["v"]
+    return {key: np.concatenate([chunks[c] for c in sorted(chunks)]) for key, chunks in by_key.items()}
+
+
+def _arrow_moments(df: DataFrame, features: list[str], target: str, degree: int, group: str | None) -> dict:
+    q = n_terms(len(features), degree) + 2
+    iu = np.triu_indices(q)
+
+    def partial(batches: Iterator[pd.DataFrame]) -> dict[int, np.ndarray]:
+        acc: dict = {}
+        for pdf in batches:
+            for part, P in expanded_parts(pdf, features, degree):
+                Z = np.column_stack([np.ones(len(part)), P, part[target].to_numpy(dtype=np.float64)])
+                keys = part[group].to_numpy() if group else np.zeros(len(part), dtype=np.int64)
+                for g in np.unique(keys):
+                    Zg = Z[keys == g]
+                    acc[g] = acc.get(g, 0.0) + Zg.T @ Zg
+        return {g: M[iu] for g, M in acc.items()}
+
+    src = df.select(*(features + [target] + ([F.col(group).cast("long").alias(group)] if group else [])))
     out = {}
-    for g, chunks in by_group.items():
-        flat = np.concatenate([np.asarray(chunks[c]) for c in sorted(chunks)])
+    for g, flat in summed_arrays(src, partial).items():
         M = np.zeros((q, q))
         M[iu] = flat
-        M = M + np.triu(M, 1).T
-        out[g if gcol else None] = Moments(M)
+        out[g if group else None] = Moments(M + np.triu(M, 1).T)
     return out
 
 
@@ -207,8 +205,6 @@ def moments(df: DataFrame, features: list[str], target: str, group: str | None =
     Rows with a null feature or target are left out.
     """
     q = n_terms(len(features), degree)
-    if q > MAX_TERMS:
-        raise ValueError(f"{q} terms exceed the limit of {MAX_TERMS} for the normal equations")
     clean = df.na.drop(subset=features + [target])
     if q <= SQL_MOMENTS_MAX:
         exprs = [term_sql(features, idx) for idx in poly_terms(len(features), degree)]
@@ -233,6 +229,65 @@ def solve_ols(m: Moments, rcond: float = 1e-9):
     return float(ybar - xbar @ w), w, int(keep.sum())
 
 
+def conjugate_gradients(df: DataFrame, features: list[str], target: str, degree: int = 1,
+                        tol: float = 1e-12, passes: int = 1000) -> tuple[float, np.ndarray, int]:
+    """Minimum-norm least squares with intercept, without a Gram matrix.
+
+    Returns (b, w, passes used). Each pass over the rows multiplies them with
+    the search direction and takes the gradient afresh, so rounding errors
+    don't add up. It ends once the gradient has shrunk by ``tol``, at the
+    latest after ``passes``; what it has then is the fit that so many steps
+    reach, smoother than the exact one. Rows with a null are left out.
+    """
+    rows = df.na.drop(subset=features + [target]).select(*features, target)
+
+    def summed(vectors: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray | None:
+        def partial(batches: Iterator[pd.DataFrame]) -> dict[int, np.ndarray]:
+            total = None
+            for pdf in batches:
+                for part, P in expanded_parts(pdf, features, degree):
+                    v = vectors(P, part[target].to_numpy(dtype=np.float64))
+                    total = v if total is None else total + v
+            return {} if total is None else {0: total}
+
+        return summed_arrays(rows, partial).get(0)
+
+    sums = summed(lambda P, y: np.concatenate([[len(y), y.sum()], P.sum(axis=0)]))
+    if sums is None:
+        return math.nan, np.zeros(n_terms(len(features), degree)), 0
+    y_mean, means = sums[1] / sums[0], sums[2:] / sums[0]
+
+    def gradient_and_curve(w: np.ndarray, direction: np.ndarray) -> list[np.ndarray]:
+        def vectors(P: np.ndarray, y: np.ndarray) -> np.ndarray:
+            P = P - means
+            return np.concatenate([P.T @ (y - y_mean - P @ w), P.T @ (P @ direction)])
+
+        return np.split(summed(vectors), 2)
+
+    w = np.zeros(len(means))
+    direction = left = gradient_and_curve(w, w)[0]
+    start, used = np.linalg.norm(left), 0
+    while used < passes and np.linalg.norm(left) > tol * start:
+        gradient, curve = gradient_and_curve(w, direction)
+        used, bend = used + 1, direction @ curve
+        if bend <= 0:
+            break  # nothing but rounding errors is left
+        step = (gradient @ direction) / bend
+        w = w + step * direction
+        left = gradient - step * curve
+        direction = left - (left @ curve) / bend * direction
+    return float(y_mean - means @ w), w, used
+
+
+def least_squares(df: DataFrame, features: list[str], target: str, degree: int = 1) -> tuple[float, np.ndarray]:
+    """Minimum-norm least-squares fit (b, w) of a polynomial of any size:
+    from one Gram matrix while the driver can hold it, else by conjugate
+    gradients."""
+    if n_terms(len(features), degree) <= GRAM_TERMS:
+        return solve_ols(moments(df, features, target, degree=degree)[None])[:2]
+    return conjugate_gradients(df, features, target, degree)[:2]
+
+
 def solve_ridge(m: Moments, alpha: float):
     """argmin RSS + alpha*|w|^2 with an unpenalised intercept."""
     C, c, _, xbar, ybar = m.centered()
@@ -299,21 +354,13 @@ def poly_predictor(features: list[str], degree: int, b: float, w) -> Column:
 
 def predict_wide(df: DataFrame, features: list[str], degree: int, b: float, w, out: str) -> DataFrame:
     """Score a wide polynomial model in Arrow batches (NumPy expansion)."""
-    terms = poly_terms(len(features), degree)
     wv = np.asarray(w, dtype=np.float64)
     schema = T.StructType(df.schema.fields + [T.StructField(out, T.DoubleType())])
 
     def score(it):
         for pdf in it:
-            X = pdf[features].to_numpy(dtype=np.float64)
-            P = np.empty((X.shape[0], len(terms)), dtype=np.float64)
-            for j, idx in enumerate(terms):
-                col = X[:, idx[0]].copy()
-                for i in idx[1:]:
-                    col *= X[:, i]
-                P[:, j] = col
-            pdf[out] = b + P @ wv
-            yield pdf
+            for part, P in expanded_parts(pdf, features, degree):
+                yield part.assign(**{out: b + P @ wv})
 
     return df.mapInPandas(score, schema)
 

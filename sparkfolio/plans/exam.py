@@ -92,17 +92,12 @@ class Preparation:
 
 
 def fit_preparation(rows: DataFrame) -> Preparation:
-    """Modes, fences and vocabularies in one aggregate pass.
-
-    Filling only replaces nulls with a level already present, so the
-    vocabulary of the filled table is the set of non-null levels, and the
-    numeric fences do not depend on filling at all.
-    """
+    """Modes and fences in one aggregate pass. Codes and dummy columns follow
+    from the listed levels, so they are the same for every table, also for
+    one in which a level doesn't occur or that has no rows."""
     aggs = [F.mode(F.col(c), True).alias(f"mode_{c}") for c in IMPUTE_COLS]
     aggs += [F.percentile(F.col(c).cast("double"), F.array(F.lit(0.25), F.lit(0.75))).alias(f"q_{c}")
              for c in CAP_COLS]
-    # Category columns hold a handful of levels, so each set stays tiny.
-    aggs += [F.array_sort(F.collect_set(F.col(c))).alias(f"v_{c}") for c in LABEL_COLS + ONEHOT_COLS]
     r = rows.agg(*aggs).first()
     modes = {c: r[f"mode_{c}"] for c in IMPUTE_COLS}
     fences = {}
@@ -111,8 +106,8 @@ def fit_preparation(rows: DataFrame) -> Preparation:
         if q is not None and q[0] is not None:
             iqr = q[1] - q[0]
             fences[c] = (q[0] - 1.5 * iqr, q[1] + 1.5 * iqr)
-    return Preparation(modes, fences, {c: list(r[f"v_{c}"]) for c in LABEL_COLS},
-                       {c: list(r[f"v_{c}"]) for c in ONEHOT_COLS})
+    return Preparation(modes, fences, {c: sorted(CATEGORY_LEVELS[c]) for c in LABEL_COLS},
+                       {c: sorted(CATEGORY_LEVELS[c]) for c in ONEHOT_COLS})
 
 
 def encode(rows: DataFrame, prep: Preparation) -> DataFrame:
@@ -449,13 +444,13 @@ def exam_holdout_evaluation(spark: SparkSession, base: str) -> DataFrame:
 
 
 def exam_degree_sweep(spark: SparkSession, base: str, degrees: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
+    """Size and validation fit of each degree; any degree can be asked for."""
     ctx = context(spark, base)
     names = ctx.feature_names
     valid = ctx.scaled.filter(F.col("split") == "valid")
     rows = []
     for d in degrees:
-        m = regression.moments(ctx.train, names, TARGET, degree=d)[None]
-        b, w, _ = regression.solve_ols(m)
+        b, w = regression.least_squares(ctx.train, names, TARGET, d)
         scored = regression.predict(valid, names, d, b, w, "_p")
         met = regression.regression_metrics(scored, TARGET, "_p", []).first()
         rows.append((int(d), regression.n_terms(len(names), d), met["r2"] if met else None,

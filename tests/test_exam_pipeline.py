@@ -36,7 +36,7 @@ def test_pipeline_laws_and_fits(spark, data_root):
     assert np.allclose([b, *w], ref, atol=1e-6)
 
     pb, pw = ctx.poly2
-    P = regression.expand_numpy(X, regression.poly_terms(24, 2))
+    P = regression.expand(X, 2)
     D = np.column_stack([np.ones(len(y)), P])
     ref_pred = D @ (np.linalg.pinv(D) @ y)
     assert np.allclose(pb + P @ np.asarray(pw), ref_pred, atol=1e-5)

@@ -73,7 +73,7 @@ def test_rank_deficient_poly_predictions_match_pinv(spark):
     m = regression.moments(df, cols, "y", degree=2)[None]
     b, w, rank = regression.solve_ols(m)
     terms = regression.poly_terms(3, 2)
-    P = regression.expand_numpy(X, terms)
+    P = regression.expand(X, 2)
     ref = np.linalg.pinv(np.column_stack([np.ones(120), P])) @ y
     pred = b + P @ w
     assert rank < len(terms)
@@ -90,3 +90,36 @@ def test_wide_moments_equal_sql_moments(spark):
                                   [f"_z{i}" for i in range(4)], None)[None]
     arrow = regression._arrow_moments(df.repartition(3), cols, "y", 1, None)[None]
     assert np.allclose(sql.M, arrow.M)
+
+
+def test_expansion_follows_the_order_of_terms():
+    X = np.random.default_rng(6).normal(size=(4, 3))
+    for degree in (1, 2, 4):
+        expected = np.column_stack([np.prod(X[:, idx], axis=1) for idx in regression.poly_terms(3, degree)])
+        assert np.allclose(regression.expand(X, degree), expected)
+
+
+def test_more_terms_than_a_gram_matrix_could_hold(spark):
+    rng = np.random.default_rng(7)
+    X = rng.normal(size=(40, 30))
+    y = 3 + X[:, 0] - X[:, 1] * X[:, 2] + rng.normal(scale=0.1, size=40)
+    df, cols = _df(spark, X, y)
+    P = regression.expand(X, 3)
+    assert P.shape[1] == regression.n_terms(30, 3) == 5455
+    centred = P - P.mean(axis=0)
+    w_ref = np.linalg.pinv(centred) @ (y - y.mean())
+    b, w = regression.least_squares(df, cols, "y", 3)
+    assert np.allclose(w, w_ref, atol=1e-8)
+    assert np.isclose(b, y.mean() - P.mean(axis=0) @ w_ref)
+    scored = regression.predict(df, cols, 3, b, w, "p").select("p").collect()
+    assert np.allclose([r[0] for r in scored], b + P @ w_ref, atol=1e-7)
+
+
+def test_gradients_equal_the_gram_matrix(spark):
+    rng = np.random.default_rng(8)
+    X = np.column_stack([rng.normal(size=150), rng.integers(0, 2, size=150)])  # a dummy equals its square
+    df, cols = _df(spark, X, 5 + X[:, 0] ** 2 + X[:, 1] + rng.normal(size=150))
+    b, w, used = regression.conjugate_gradients(df, cols, "y", 2)
+    b_ref, w_ref = regression.least_squares(df, cols, "y", 2)
+    assert np.allclose([b, *w], [b_ref, *w_ref], atol=1e-8) and used <= 12
+    assert regression.conjugate_gradients(df.limit(0), cols, "y")[2] == 0
