@@ -10,11 +10,16 @@ reach the driver.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkfolio.operators.regression import summed_arrays
+
 
 def _stack(row_cols: list[Column]) -> Column:
     """Explode an array of structs into rows (an unpivot of one agg row)."""
@@ -176,45 +181,46 @@ def category_counts(df: DataFrame, cols: list[str]) -> DataFrame:
     )
 
 
-def corr_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Pearson r for every ordered pair, each on its pairwise complete rows.
+def pairwise_correlations(df: DataFrame, cols: list[str]) -> np.ndarray:
+    """Pearson r of every two columns on the rows where both have a value;
+    NaN with fewer than two such rows or a column that is constant there.
 
-    One aggregate computes, per unordered pair, the sample covariance and
-    the two variances restricted to rows where both values are present.
-    r is null with fewer than 2 such rows or a zero variance.
+    NaN values count as missing. One Gram matrix of the values, their squares
+    and the masks of present values, with nulls as zeros, holds every pair's
+    count, sums and products. Each column's minimum is taken off first: large
+    offsets then cost no digits, and whole numbers stay exact.
     """
-    aggs, pairs = [], []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            if j < i:
-                continue
-            xa, xb = F.col(a).cast("double"), F.col(b).cast("double")
-            both = xa.isNotNull() & xb.isNotNull()
-            k = f"{i}_{j}"
-            aggs += [
-                F.count(F.when(both, 1)).alias(f"n{k}"),
-                F.covar_samp(xa, xb).alias(f"c{k}"),
-                F.var_samp(F.when(both, xa)).alias(f"va{k}"),
-                F.var_samp(F.when(both, xb)).alias(f"vb{k}"),
-                # Zero variance is decided exactly (min == max), not by the
-                # floating-point variance, which can be a tiny nonzero value.
-                (F.min(F.when(both, xa)) < F.max(F.when(both, xa))).alias(f"ua{k}"),
-                (F.min(F.when(both, xb)) < F.max(F.when(both, xb))).alias(f"ub{k}"),
-            ]
-            r = F.when(
-                (F.col(f"n{k}") >= 2) & F.col(f"ua{k}") & F.col(f"ub{k}"),
-                F.col(f"c{k}") / F.sqrt(F.col(f"va{k}") * F.col(f"vb{k}")),
-            )
-            if i == j:
-                r = F.when(r.isNotNull(), F.lit(1.0))
-            else:
-                r = F.when(r.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
-            pairs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r")))
-            if i != j:
-                pairs.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), r.alias("r")))
-    return df.agg(*aggs).select(_stack(pairs).alias("s")).select(
-        "s.col_a", "s.col_b", F.col("s.r").cast("double").alias("r")
-    )
+    k, double = len(cols), [F.col(c).cast("double") for c in cols]
+    lows = np.array([low or 0.0 for low in df.agg(*[F.min(F.nanvl(c, F.lit(None))).alias(f"x{i}") for i, c in enumerate(double)]).first()])
+
+    def partial(batches: Iterator[pd.DataFrame]) -> dict[int, np.ndarray]:
+        total = None
+        for pdf in batches:
+            x = pdf.to_numpy(dtype=np.float64, na_value=np.nan) - lows
+            there = ~np.isnan(x)
+            x = np.where(there, x, 0.0)
+            z = np.concatenate([x, x * x, there], axis=1)
+            total = z.T @ z if total is None else total + z.T @ z
+        return {} if total is None else {0: total.ravel()}
+
+    summed = summed_arrays(df.select(*[c.alias(f"x{i}") for i, c in enumerate(double)]), partial)
+    gram = summed.get(0, np.zeros(9 * k * k)).reshape(3 * k, 3 * k)
+    # Of the line's column, on the rows where the other column has a value, too.
+    products, sums, squares, n = gram[:k, :k], gram[:k, 2 * k :], gram[k : 2 * k, 2 * k :], gram[2 * k :, 2 * k :]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        spread = squares - sums**2 / n
+        r = np.clip((products - sums * sums.T / n) / np.sqrt(spread * spread.T), -1, 1)
+    constant = ~(spread > 1e-13 * squares)
+    r[(n < 2) | constant | constant.T] = np.nan
+    np.fill_diagonal(r, np.where(np.isnan(np.diag(r)), np.nan, 1.0))
+    return r
+
+
+def corr_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
+    """(col_a, col_b, r) for every ordered pair; see ``pairwise_correlations``."""
+    r = pairwise_correlations(df, cols)
+    rows = [(a, b, None if np.isnan(r[i, j]) else float(r[i, j])) for i, a in enumerate(cols) for j, b in enumerate(cols)]
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, r double")
 
 
 def corr_lower_triangle(corr: DataFrame, cols: list[str]) -> DataFrame:
@@ -228,28 +234,11 @@ def corr_lower_triangle(corr: DataFrame, cols: list[str]) -> DataFrame:
 def target_correlation(df: DataFrame, cols: list[str], target: str) -> DataFrame:
     """r of each column with ``target`` (target included), ranked descending;
     ties share a rank and null r ranks last."""
-    aggs, rows = [], []
-    y = F.col(target).cast("double")
-    for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
-        both = x.isNotNull() & y.isNotNull()
-        aggs += [
-            F.count(F.when(both, 1)).alias(f"n{i}"), F.covar_samp(x, y).alias(f"c{i}"),
-            F.var_samp(F.when(both, x)).alias(f"va{i}"), F.var_samp(F.when(both, y)).alias(f"vb{i}"),
-            (F.min(F.when(both, x)) < F.max(F.when(both, x))).alias(f"ua{i}"),
-            (F.min(F.when(both, y)) < F.max(F.when(both, y))).alias(f"ub{i}"),
-        ]
-        ok = (F.col(f"n{i}") >= 2) & F.col(f"ua{i}") & F.col(f"ub{i}")
-        r = F.when(ok, F.col(f"c{i}") / F.sqrt(F.col(f"va{i}") * F.col(f"vb{i}")))
-        r = F.when(r.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
-        if c == target:
-            r = F.when(ok, F.lit(1.0))
-        rows.append(F.struct(F.lit(c).alias("column"), r.cast("double").alias("r")))
-    long = df.agg(*aggs).select(_stack(rows).alias("s")).select("s.column", "s.r")
-    # At most a few dozen rows: the rank window runs on a tiny table.
-    from pyspark.sql import Window
-    w = Window.orderBy(F.col("r").desc_nulls_last())
-    return long.withColumn("rank", F.rank().over(w).cast("int"))
+    every = [*cols, *([] if target in cols else [target])]
+    r = pairwise_correlations(df, every)[every.index(target)]
+    known = sorted((x for x in r[: len(cols)] if not np.isnan(x)), reverse=True)
+    rows = [(c, None, len(known) + 1) if np.isnan(x) else (c, float(x), known.index(x) + 1) for c, x in zip(cols, r)]
+    return df.sparkSession.createDataFrame(rows, "column string, r double, rank int")
 
 
 def numeric_columns(df: DataFrame) -> list[str]:

@@ -45,3 +45,33 @@ def test_kde_integrates_to_one(spark):
     pts = sorted((r["idx"], r["x"], r["density"]) for r in profile.kde(df, ["x"]).collect())
     xs, ds = np.array([p[1] for p in pts]), np.array([p[2] for p in pts])
     assert len(pts) == 200 and abs(np.trapezoid(ds, xs) - 1) < 0.01
+
+
+def test_correlations_with_nulls_and_offsets(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(300, 4))
+    x[:, 1] += x[:, 0]
+    x[:, 2] = 1e9 + x[:, 0] / 3 + rng.normal(size=300)
+    x[:, 3] = 7.5
+    x[rng.random(size=x.shape) < 0.2] = np.nan
+    x[0] = [np.nan, np.nan, np.nan, 8.0]  # the last column is constant wherever another one has a value
+    rows = [tuple(None if np.isnan(v) else float(v) for v in row) for row in x]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double")
+    found = {(r.col_a, r.col_b): r.r for r in profile.corr_matrix(df, list("abcd")).collect()}
+    assert len(found) == 16
+    for i, a in enumerate("abc"):
+        for j, b in enumerate("abc"):
+            both = ~np.isnan(x[:, i]) & ~np.isnan(x[:, j])
+            expected = np.corrcoef(x[both, i], x[both, j])[0, 1]
+            assert np.isclose(found[a, b], expected, atol=1e-8) and found[a, b] == found[b, a]
+    assert found["d", "a"] is None and found["d", "d"] == 1 and found["a", "a"] == 1
+    lower = profile.corr_lower_triangle(profile.corr_matrix(df, list("abcd")), list("abcd")).collect()
+    assert {(r.col_a, r.col_b) for r in lower} == {("B", "A"), ("C", "A"), ("C", "B"), ("D", "A"), ("D", "B"), ("D", "C")}
+
+
+def test_target_correlation_ranks(spark):
+    # y rises with a and b alike, falls with c, and never changes with d.
+    df = spark.createDataFrame([(i, 2 * i, -i, 5, i) for i in range(4)], "a int, b int, c int, d int, y int")
+    found = profile.target_correlation(df, ["a", "b", "c", "d", "y"], "y").collect()
+    assert {(r.column, r.r and round(r.r, 9), r["rank"]) for r in found} == {("a", 1, 1), ("b", 1, 1), ("y", 1, 1), ("c", -1, 4), ("d", None, 5)}
+    assert {r.r for r in profile.target_correlation(df.limit(0), ["a", "y"], "y").collect()} == {None}
