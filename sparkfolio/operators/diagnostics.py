@@ -16,10 +16,11 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkfolio.functions.ordering import global_rank, value_bucket
+from sparkfolio.functions.ordering import global_rank
 from sparkfolio.functions.stats import (SW_AN1_POLY, SW_AN_POLY, chi2_sf, f_sf, normal_ppf,
                                         shapiro_p_value)
 from sparkfolio.operators.regression import Moments, moments, predict, solve_ols
+from sparkfolio.session import materialize
 
 
 def durbin_watson(df: DataFrame, resid: str, bucket: str, order: list[str]) -> tuple[float | None, int]:
@@ -64,10 +65,24 @@ def breusch_pagan(df: DataFrame, features: list[str], target: str, degree: int =
     }
 
 
-def sorted_ranks(df: DataFrame, value: str, key: str, buckets: int = 64) -> DataFrame:
-    """Add ``i``: 1-based rank of ``value`` ascending (ties by ``key``)."""
-    b = value_bucket(df, value, "_vb", buckets)
-    return global_rank(b, "_vb", [value, key], "i").drop("_vb")
+def sorted_ranks(df: DataFrame, value: str, key: str, rows_per_task: int = 1 << 20) -> DataFrame:
+    """Add ``i``: 1-based rank of ``value`` ascending (ties by ``key``).
+
+    Rows are sorted in ranges of about ``rows_per_task``, however many there
+    are, and a range's ranks go on from those before it. Ties may span
+    ranges. The sorted rows are written, since ranges may differ when they are
+    drawn again.
+    """
+    tasks = df.count() // rows_per_task + 1
+    ordered = df.repartitionByRange(tasks, value, key).sortWithinPartitions(value, key)
+    # The id holds the number of the range from bit 33 on, and the place in it below.
+    ordered = materialize(ordered.withColumn("_id", F.monotonically_increasing_id()), "sorted")
+    part, place = F.shiftright("_id", 33), F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    sizes = ordered.groupBy(part.alias("_part")).count()  # one row per range
+    before = F.coalesce(F.sum("count").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    sizes = sizes.select("_part", before.alias("_before"))
+    ranked = ordered.withColumn("_part", part).join(F.broadcast(sizes), "_part")
+    return ranked.withColumn("i", place + F.col("_before") + 1).drop("_id", "_part", "_before")
 
 
 def shapiro_wilk(ranked: DataFrame, value: str, n: int) -> tuple[float | None, float | None]:
