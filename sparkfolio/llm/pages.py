@@ -11,6 +11,7 @@ from __future__ import annotations
 import csv
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -28,9 +29,10 @@ INLINE = frozenset(
     "strong sub sup time tt u var wbr".split()
 )
 # Elements without text of the page; what they hold isn't markup.
-MUTE = "script|style|noscript|template|textarea|select|iframe|svg|object|title|head"
+MUTE = "script|style|noscript|template|textarea|select|iframe|svg|object|title"
 ASIDE = frozenset("nav aside footer button menu dialog fieldset".split())  # never part of an article
 ARTICLE = frozenset("article main".split())
+FRAMES = frozenset("body div section td".split())  # plain elements that may hold an article
 # Words in an element's class, id or role that hint that it isn't the article, unless it is what all of the page stands in.
 NOTICE = re.compile(
     r"\b(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|copyright|disqus|footer|login|menu|nav\w*|newsletter"
@@ -39,10 +41,12 @@ LAYOUT = re.compile(r"(?<![\w-])(?:has|no|with|without)[_-][\w-]+", re.I)  # nam
 LONG, FEW_LINKS = 15, 0.3  # words of a block that must be text of the page, and its share of links at most
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+# The rest of a tag. Quotes count only where a value starts, as in browsers.
+ATTRIBUTES = r"(?:[^=>]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>\"'][^\s>]*+)?+)*+"
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<=/)>"  # of the mute elements, only svg can close itself
-    rf"|<({MUTE})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<svg\b{ATTRIBUTES}(?<=/)>"  # of the mute elements, only svg can close itself
+    rf"|<({MUTE})\b{ATTRIBUTES}(?:>.*?(?:</\1\b[^>]*>|\Z)|\Z)"
+    rf"|<(/?)([a-zA-Z][^\s/>]*)({ATTRIBUTES})(?:>|\Z)|<[!?/][^>]*>", re.S | re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 PLAIN, IN_ARTICLE, IN_ASIDE = 0, 1, 2
@@ -69,7 +73,7 @@ def wrappers(blocks: list[tuple], parents: list[int]) -> set[int]:
     Region 0 is the page; ``parents`` has the region around each.
     """
     own = [0] * len(parents)
-    for _, words, links, holder, region in blocks:
+    for _, words, links, holder, region, _ in blocks:
         if holder != IN_ASIDE and links <= FEW_LINKS and (words >= LONG or holder == IN_ARTICLE):
             own[region] += words
     total, inner = own.copy(), [0] * len(parents)
@@ -86,18 +90,23 @@ def wrappers(blocks: list[tuple], parents: list[int]) -> set[int]:
 
 
 def text_blocks(page: str) -> list[tuple[str, int, float, int]]:
-    """(text, words, share of words in links, holder) of each block."""
-    blocks: list[tuple[str, int, float, int, int]] = []
+    """(text, words, share of words in links, holder) of each block.
+
+    A plain element that directly holds a long paragraph counts as an article
+    for its other blocks, too: a short list or last line belongs to it.
+    """
+    blocks: list[tuple[str, int, float, int, int, int]] = []
     parts: list[str] = []
-    stack: list[tuple[str, int, int]] = []
+    stack: list[tuple[str, int, int, int]] = []
+    still_open: Counter[str] = Counter()
     parents = [0]  # of regions that look like notices
-    holder, region, linked, link_words, at = PLAIN, 0, False, 0, 0
+    holder, region, frame, frames, linked, link_words, at = PLAIN, 0, 0, 0, False, 0, 0
 
     def end_block() -> None:
         nonlocal link_words
         words = html.unescape("".join(parts)).split()
         if words:
-            blocks.append((" ".join(words), len(words), min(1.0, link_words / len(words)), holder, region))
+            blocks.append((" ".join(words), len(words), min(1.0, link_words / len(words)), holder, region, frame))
         parts.clear()
         link_words = 0
 
@@ -124,20 +133,26 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int]]:
                 parents.append(region)
             if (inside, within) != (holder, region) and name in INLINE:
                 end_block()
-            stack.append((name, holder, region))
+            stack.append((name, holder, region, frame))
+            still_open[name] += 1
             holder, region = inside, within
-        elif any(n == name for n, _, _ in stack):
+            if name in FRAMES:
+                frame = frames = frames + 1
+        elif still_open[name]:
             while stack:  # elements left open end with the one around them
                 n, *outer = stack.pop()
-                if outer != [holder, region]:
+                still_open[n] -= 1
+                if outer != [holder, region, frame]:
                     end_block()
-                holder, region = outer
+                holder, region, frame = outer
                 if n == name:
                     break
     parts.append(page[at:])
     end_block()
     open_regions = wrappers(blocks, parents)
-    return [(text, words, links, kind if r in open_regions else IN_ASIDE) for text, words, links, kind, r in blocks]
+    with_text = {f for _, words, links, kind, r, f in blocks if kind == PLAIN and r in open_regions and words >= LONG and links <= FEW_LINKS}
+    kind_of = lambda kind, links, f: IN_ARTICLE if kind == PLAIN and f in with_text and links <= FEW_LINKS else kind
+    return [(text, words, links, kind_of(kind, links, f) if r in open_regions else IN_ASIDE) for text, words, links, kind, r, f in blocks]
 
 
 def block_features(blocks: list[tuple[str, int, float, int]]) -> np.ndarray:

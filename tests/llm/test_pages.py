@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from sparkfolio.llm.pages import classify, extract_main_text, grow_tree, labelled_blocks, page_text
@@ -54,3 +56,25 @@ def test_wrapper_that_looks_like_a_notice(wrapper, element):
 def test_text_after_an_empty_drawing():
     tree = grow_tree(*labelled_blocks())
     assert page_text("<article><p>One.</p><svg class=x /><p>Two.</p><svg><text>no</text></svg><p>Three.</p></article>", tree) == "One.\nTwo.\nThree."
+
+
+LONG = ("plain text " * 20).strip()
+
+
+@pytest.mark.parametrize("page, text", [
+    (f"<html><head><title>T</title><meta charset=x><body><p>{LONG}</p></body></html>", LONG),
+    (f"<article><p title=Bob's>{LONG}</p><p>It's fine.</p></article>", f"{LONG}\nIt's fine."),
+    (f"<article><p class=\"a\"\">{LONG}</p><p id='b' ' hidden>Yes.</p></article>", f"{LONG}\nYes."),
+    (f"<article><a href=/x?a='1>One</a><script>if (a > '</p>') b()</script ><p>{LONG}</p></article>", f"One\n{LONG}"),
+    (f"<body><nav><a href=/>Home</a></nav><div><h1>Soup</h1><p>{LONG}</p><ul><li>two onions</li><li>salt</li></ul><p>Enjoy!</p></div></body>",
+     f"Soup\n{LONG}\ntwo onions\nsalt\nEnjoy!"),
+])
+def test_faulty_and_sparse_markup(page, text):
+    assert page_text(page, grow_tree(*labelled_blocks())) == text
+
+
+@pytest.mark.parametrize("page", ["<div><b>" * 100_000 + "</i></p></table>" * 100_000 + "x", "<a " * 200_000, "<p title='" * 100_000, "=\"" * 200_000, "<script" * 100_000])
+def test_time_grows_with_the_page(page):
+    start = time.perf_counter()
+    page_text(page, grow_tree(*labelled_blocks()))
+    assert time.perf_counter() - start < 5
