@@ -5,6 +5,11 @@ m + 1 - q * (e + 1) of its q-grams with the copy, and they lie on at most
 e + 1 adjacent diagonals (position in the text less position in the passage).
 Shared q-grams are counted in overlapping bands of diagonals. Regions that
 reach the number are verified by an alignment that stays inside the band.
+
+Lines of dashes and runs of blanks repeat one q-gram, which would pair every
+place of the text with every place of the passage. Q-grams that a passage
+repeats aren't counted, and its number is lowered by them. A passage that has
+little else is looked for wherever the text shares one of its q-grams.
 """
 
 from __future__ import annotations
@@ -22,6 +27,8 @@ EDIT_RATE = 0.05  # edits allowed per character of a passage
 BLOCK_CHARS = 4_000_000  # characters of benchmark passages that tasks hold at once
 PIECE = 1 << 20  # characters of text hashed at once
 FILTER_BITS = 22
+REMEMBERED = 2000  # alignments
+REPEATS = 4  # places of a passage that a q-gram may have to be counted
 FOUND = "start long, end long, edits int"
 
 
@@ -62,42 +69,90 @@ class Passages:
         self.ids, self.codes = [i for i, _ in kept], [c for _, c in kept]
         self.edits = np.array([edits_allowed(len(c), rate) for c in self.codes], dtype="int64")
         self.least = np.array([len(c) + 1 for c in self.codes], dtype="int64") - Q * (self.edits + 1)
-        grams = [qgrams(c) for c in self.codes]
+        self.dull: list[tuple[int, np.ndarray, np.ndarray, np.ndarray]] = []  # passage, q-grams, first and last place of each
+        grams, places = [], []
+        self.seen, self.known = np.zeros(1 << FILTER_BITS, dtype=bool), {}
+        for i, codes in enumerate(self.codes):
+            gram, at = qgrams(codes), np.arange(len(codes) - Q + 1)
+            distinct, first, which, times = np.unique(gram, return_index=True, return_inverse=True, return_counts=True)
+            counted = times[which] <= REPEATS
+            if self.least[i] > np.count_nonzero(~counted):
+                self.least[i] -= np.count_nonzero(~counted)
+                gram, at = gram[counted], at[counted]
+            else:
+                last = len(gram) - 1 - np.unique(gram[::-1], return_index=True)[1]
+                self.dull.append((i, distinct, first, last))
+                self.seen[gram >> np.uint64(64 - FILTER_BITS)] = True
+                gram, at = gram[:0], at[:0]
+            grams.append(gram)
+            places.append(at)
         gram = np.concatenate([*grams, np.zeros(0, dtype="uint64")])
         item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
-        at = np.concatenate([*(np.arange(len(g)) for g in grams), np.zeros(0, dtype="int64")])
+        at = np.concatenate([*places, np.zeros(0, dtype="int64")])
         order = np.argsort(gram, kind="stable")
         self.gram, self.item, self.at = gram[order], item[order], at[order]
-        self.seen = np.zeros(1 << FILTER_BITS, dtype=bool)
         self.seen[self.gram >> np.uint64(64 - FILTER_BITS)] = True
 
-    def shared(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Passage and diagonal of each q-gram that the text shares."""
+    def bands(self, codes: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Passage and number of each band of diagonals that may hold a copy,
+        in order for each passage. Bands are two widths (edits + 1) long, so
+        that each diagonal is in two."""
         items, diagonals = [np.zeros(0, dtype="int64")], [np.zeros(0, dtype="int64")]
+        marks = {i: np.zeros((len(codes) + len(self.codes[i])) // int(self.edits[i] + 1) + 4, dtype="int64") for i, *_ in self.dull}
         for start in range(0, len(codes), PIECE):
             h = qgrams(codes[start : start + PIECE + Q - 1])
             where = np.flatnonzero(self.seen[h >> np.uint64(64 - FILTER_BITS)])
+            if not len(where):
+                continue
             low, high = np.searchsorted(self.gram, h[where], "left"), np.searchsorted(self.gram, h[where], "right")
             times = high - low
             which = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
             items.append(self.item[which])
             diagonals.append(np.repeat(where + start, times) - self.at[which])
-        return np.concatenate(items), np.concatenate(diagonals)
+            for i, gram, first, last in self.dull:
+                at = np.minimum(np.searchsorted(gram, h[where]), len(gram) - 1)
+                hit = gram[at] == h[where]
+                place, at, width = where[hit] + start + len(self.codes[i]), at[hit], int(self.edits[i] + 1)
+                np.add.at(marks[i], (place - last[at]) // width, 1)  # bands from here
+                np.add.at(marks[i], (place - first[at]) // width + 2, -1)  # to before here
+        items, diagonals = np.concatenate(items), np.concatenate(diagonals)
+        band = diagonals // (self.edits[items] + 1)
+        keys = np.concatenate([np.stack([items, band]), np.stack([items, band - 1])], axis=1)
+        regions, counts = np.unique(keys, axis=1, return_counts=True)
+        yield from regions[:, counts >= self.least[regions[0]]].T.tolist()
+        for i, mark in marks.items():
+            offset = len(self.codes[i]) // int(self.edits[i] + 1) + 1
+            yield from ((i, b - offset) for b in np.flatnonzero(np.cumsum(mark) > 0).tolist())
+
+    def aligned(self, i: int, codes: np.ndarray, first: int, edits: int) -> tuple[int, int, int] | None:
+        """Alignment of a passage in a band. Dull texts look alike from many
+        bands, so what a stretch of text gave is remembered."""
+        low, high = first - edits, first + len(self.codes[i]) + 3 * edits + 4  # all that an alignment reads
+        if low < 0 or high > len(codes):
+            return align(self.codes[i], codes, first, edits)
+        key = i, codes[low:high].tobytes()
+        if key not in self.known:
+            if len(self.known) >= REMEMBERED:
+                self.known.clear()
+            hit = align(self.codes[i], codes, first, edits)
+            self.known[key] = hit and (hit[0] - first, hit[1] - first, hit[2])
+        hit = self.known[key]
+        return hit and (hit[0] + first, hit[1] + first, hit[2])
 
     def matches(self, codes: np.ndarray) -> list[tuple]:
         """(passage id, start, end, edits) of each copy within its budget."""
-        items, diagonals = self.shared(codes)
-        if not len(items):
-            return []
-        width = self.edits[items] + 1
-        band = diagonals // width  # bands are two widths long, so each diagonal is in two
-        keys = np.concatenate([np.stack([items, band]), np.stack([items, band - 1])], axis=1)
-        regions, counts = np.unique(keys, axis=1, return_counts=True)
-        found = []
-        for i, b in regions[:, counts >= self.least[regions[0]]].T.tolist():
-            first = b * int(self.edits[i] + 1)
-            if hit := align(self.codes[i], codes, first, int(self.edits[i])):
+        found: list[tuple] = []
+        exact, until = -1, 0  # last passage found without edits, and where it ends
+        for i, b in self.bands(codes):
+            edits = int(self.edits[i])
+            first = b * (edits + 1)
+            if i == exact and first + 3 * (edits + 1) < until:
+                continue  # what begins inside an exact copy is left out below
+            hit = self.aligned(i, codes, first, edits)
+            if hit and not (i == exact and hit[0] < until):
                 found.append((i, *hit))
+                if not hit[2]:
+                    exact, until = i, hit[1]
         found.sort(key=lambda x: (x[0], x[1], x[3]))
         kept: list[tuple] = []
         for hit in found:  # neighbouring bands see the same copy
@@ -145,7 +200,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rate: float = EDIT_
     start, end (code points, end exclusive), edits.
 
     Case and kind of white space don't count. A copy may differ by ``rate``
-    edits per character. Passages under 12 characters are left out, since
+    edits per character, as far as q-grams can prove it: passages under 24
+    characters have to match as they are. Passages under 12 characters are left out, since
     any text may hold them; null and empty texts match nothing. The
     benchmark is held in blocks of bounded size, each of which meets all
     documents. Equal passages with different ids are all reported.

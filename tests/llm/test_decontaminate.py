@@ -57,3 +57,31 @@ def test_spans_and_empty_tables(spark):
     assert found == [(2, 2 + n, 0), (7 + n, 7 + 2 * n, 0)]
     assert decontaminate.benchmark_matches(docs.limit(0), benchmark).count() == 0
     assert decontaminate.benchmark_matches(docs, benchmark.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("passage", ["-" * 80, "Fill in: " + "-" * 80 + " and sign the form at the bottom", " " * 200 + "end of the page"])
+def test_dull_texts_take_no_longer(passage):
+    import time
+
+    passages = decontaminate.Passages([1], [passage], 0.05)
+    dull = ("-" if "-" in passage else " ") * 1_000_000
+    start = time.perf_counter()
+    matches = passages.matches(decontaminate.letters(dull + passage + dull))
+    assert time.perf_counter() - start < 20
+    if passage == "-" * 80:
+        assert len(matches) == 2_000_080 // 80 and all(m[3] == 0 for m in matches)
+    else:
+        assert (1, 1_000_000, 1_000_000 + len(passage), 0) in matches
+
+
+def test_dull_passages_equal_full_alignment():
+    rng = random.Random(9)
+    for _ in range(150):
+        passage = "".join(rng.choice(["-" * rng.randint(5, 30), "ab" * rng.randint(3, 9), "x. y"]) for _ in range(4))
+        text = "-" * rng.randint(0, 50) + changed(rng, passage, rng.randint(0, 5)) + "-" * rng.randint(0, 50)
+        found = decontaminate.Passages([1], [passage], 0.05).matches(decontaminate.letters(text))
+        edits = decontaminate.edits_allowed(len(passage), 0.05)
+        least = least_edits(passage, text)
+        assert bool(found) == (least <= edits and len(passage) >= decontaminate.Q)
+        if found:
+            assert min(m[3] for m in found) == least
