@@ -48,10 +48,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, base: str) -> DataFr
 
 
 def mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents as often as the mix takes them."""
+    """Documents as often as the mix takes them. All first copies come before
+    the second ones, since texts are later joined end to end: a model shouldn't
+    read one twice in a row."""
     rows = numbered(docs)
     taken = mix_sources(rows, key="row").filter("copies > 0").select(F.col("doc_id").alias("row"), "copies")
-    return rows.join(taken, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns)
+    copies = rows.join(taken, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    return copies.sortWithinPartitions("copy", F.xxhash64("row")).select(*docs.columns)
 
 
 def write_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
