@@ -123,15 +123,33 @@ def user_activity(events: DataFrame) -> DataFrame:
         depth_column().alias("max_depth"), "payments")
 
 
+def daily_user_bitmaps(events: DataFrame) -> DataFrame:
+    """(day, bucket, users, buyers): who was active and who paid on each UTC
+    day, as exact bitmaps of user ids.
+
+    Bitmaps of any days can be merged, so one small table answers for every
+    period; each covers 32,768 neighbouring ids. Re-delivered events change
+    nothing. Events without a user are left out.
+    """
+    ev = with_step_no(events).filter(F.col("user_id").isNotNull())
+    place = F.bitmap_bit_position("user_id")
+    return ev.groupBy(canon.utc_date(F.col("event_ts")).alias("day"), F.bitmap_bucket_number("user_id").alias("bucket")).agg(
+        F.bitmap_construct_agg(place).alias("users"),
+        F.bitmap_construct_agg(F.when(F.col("step_no") == N_STEPS, place)).alias("buyers"))
+
+
+def period_users(bitmaps: DataFrame) -> DataFrame:
+    """(active_users, buyers): distinct users over the given days."""
+    merged = bitmaps.groupBy("bucket").agg(F.bitmap_or_agg("users").alias("users"), F.bitmap_or_agg("buyers").alias("buyers"))
+    total = lambda c: F.coalesce(F.sum(F.bitmap_count(c)), F.lit(0)).cast("bigint")
+    return merged.agg(total("users").alias("active_users"), total("buyers").alias("buyers"))
+
+
 def conversion_kpis(patrons: DataFrame, events: DataFrame) -> DataFrame:
-    ev = with_step_no(dedup_events(events))
     users = patrons.agg(F.count_distinct("patron_id").alias("app_users")).first()["app_users"]
-    act = ev.agg(F.count_distinct("user_id").alias("active_users"),
-                 F.count_distinct(F.when(F.col("step_no") == N_STEPS, F.col("user_id"))).alias("buyers"))
-    return act.withColumn("app_users", F.lit(users)).select(
-        F.col("app_users").cast("bigint"), F.col("active_users").cast("bigint"), F.col("buyers").cast("bigint"),
-        F.when(F.col("app_users") > 0, F.col("buyers") * 100.0 / F.col("app_users")).cast("double")
-        .alias("conversion_pct"))
+    return period_users(daily_user_bitmaps(events)).select(
+        F.lit(users).cast("bigint").alias("app_users"), "active_users", "buyers",
+        F.when(F.lit(users) > 0, F.col("buyers") * 100.0 / F.lit(users)).cast("double").alias("conversion_pct"))
 
 
 def buyers_by_tier(clean_patrons: DataFrame, events: DataFrame) -> DataFrame:

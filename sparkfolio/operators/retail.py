@@ -210,10 +210,14 @@ DECOMPOSITION_LEVELS = ["shop_name", "gender", "payment_method", "category", "pr
 
 def decomposition_tree(fact: DataFrame) -> DataFrame:
     """Rollup shop -> gender -> payment -> category -> product, with each
-    node's rank among its siblings (ties share a rank)."""
-    f = fact.withColumn("gender", F.coalesce(F.col("gender"), F.lit("Unknown")))
+    node's rank among its siblings (ties share a rank).
+
+    Lines are first added up to the leaves, of which there are few; only
+    these are repeated for the levels above.
+    """
     dims = DECOMPOSITION_LEVELS
-    r = f.rollup(*dims).agg(F.sum("sales_vnd").cast("bigint").alias("sales_vnd"),
+    leaves = fact.withColumn("gender", F.coalesce(F.col("gender"), F.lit("Unknown"))).groupBy(*dims).agg(F.sum("sales_vnd").alias("sales_vnd"))
+    r = leaves.rollup(*dims).agg(F.sum("sales_vnd").cast("bigint").alias("sales_vnd"),
                             F.grouping_id().alias("_gid"))
     n = len(dims)
     # grouping_id has bit (n-1-i) set when dims[i] is rolled up.
@@ -325,6 +329,16 @@ def _score(x: Column, cuts: list[float], recent_high: bool) -> Column:
     return (F.lit(5) - below) if recent_high else (F.lit(1) + below)
 
 
+def rfm_segment() -> Column:
+    """Segment of a patron with r_score, f_score and m_score."""
+    r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
+    return (F.when((r >= 4) & (f >= 4) & (m >= 3), "VIP")
+            .when((r >= 4) & (f <= 3) & (m <= 3), "Potential")
+            .when((r <= 2) & (f >= 3), "Dormant")
+            .when((r <= 2) & (f <= 2) & (m <= 2), "At risk")
+            .otherwise("Other"))
+
+
 def rfm_scores(rfm: DataFrame, probs: tuple[float, ...] = (0.2, 0.4, 0.6, 0.8)) -> DataFrame:
     cuts = {c: exact_quantiles(rfm, c, list(probs)) for c in ("recency_days", "frequency", "monetary_vnd")}
     s = rfm.withColumns({
@@ -332,13 +346,7 @@ def rfm_scores(rfm: DataFrame, probs: tuple[float, ...] = (0.2, 0.4, 0.6, 0.8))
         "f_score": _score(F.col("frequency"), cuts["frequency"], False).cast("int"),
         "m_score": _score(F.col("monetary_vnd"), cuts["monetary_vnd"], False).cast("int"),
     })
-    r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
-    seg = (F.when((r >= 4) & (f >= 4) & (m >= 3), "VIP")
-           .when((r >= 4) & (f <= 3) & (m <= 3), "Potential")
-           .when((r <= 2) & (f >= 3), "Dormant")
-           .when((r <= 2) & (f <= 2) & (m <= 2), "At risk")
-           .otherwise("Other"))
-    return s.withColumn("segment", seg).select(
+    return s.withColumn("segment", rfm_segment()).select(
         "patron_id", "recency_days", "frequency", "monetary_vnd", "r_score", "f_score", "m_score", "segment")
 
 

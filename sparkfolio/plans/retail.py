@@ -123,12 +123,13 @@ def dashboard_aggregate(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sales_dashboard_refresh(spark: SparkSession, base: str, table_dir: str | None = None) -> DataFrame:
-    """Rebuild the fact and its aggregate and publish the aggregate as a new
-    version of the dashboard table; readers switch to it only once it is
-    complete."""
+    """Rebuild the fact and its aggregate and publish both as a new version
+    of the dashboard; readers switch to it only once it is complete. The fact
+    of version n is in ``_fact/v=n``."""
     from sparkfolio.session import scratch_path
     table_dir = table_dir or scratch_path(spark, "sales-dashboard")
-    fact = write_sales_fact(spark, base, f"{table_dir}/_fact")
+    version = max(committed_versions(spark, table_dir), default=0) + 1
+    fact = write_sales_fact(spark, base, f"{table_dir}/_fact/v={version}")
     publish(retail.dashboard_aggregate(fact), table_dir)
     return read_published(spark, table_dir)
 

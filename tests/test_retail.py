@@ -81,10 +81,7 @@ def test_rfm_segment_rules_cover_all_triples(spark):
     df = spark.createDataFrame([(i, 1, 1, 1, r, f, m) for i, (r, f, m) in enumerate(triples)],
                                "patron_id long, recency_days int, frequency long, monetary_vnd long, "
                                "r_score int, f_score int, m_score int")
-    r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
-    seg = (F.when((r >= 4) & (f >= 4) & (m >= 3), "VIP").when((r >= 4) & (f <= 3) & (m <= 3), "Potential")
-           .when((r <= 2) & (f >= 3), "Dormant").when((r <= 2) & (f <= 2) & (m <= 2), "At risk").otherwise("Other"))
-    counts = {x["segment"]: x["patrons"] for x in retail.rfm_segment_summary(df.withColumn("segment", seg)).collect()}
+    counts = {x["segment"]: x["patrons"] for x in retail.rfm_segment_summary(df.withColumn("segment", retail.rfm_segment())).collect()}
     assert counts == {"VIP": 12, "Potential": 18, "Dormant": 30, "At risk": 8, "Other": 57}
 
 
