@@ -1,5 +1,8 @@
+import os
+
 from sparkfolio.operators.profile import select_numeric
 from sparkfolio.operators.text import normalise_text
+from sparkfolio.plans import exam
 from sparkfolio.plans.exam import ingest
 from sparkfolio.sources.tables import EXAM_SCHEMA, read_csv
 
@@ -45,3 +48,16 @@ def test_normalising_twice_changes_nothing(spark):
     once = df.select(normalise_text("t").alias("t"))
     assert [r.t for r in once.collect()] == ["á", "á", "á", "x y"]
     assert once.select(normalise_text("t").alias("t")).collect() == once.collect()
+
+
+def test_encoding_does_not_depend_on_the_levels_present(spark, data_root):
+    raw = exam.load(spark, os.path.join(data_root, "sf0.001"))
+    whole = exam.encode(rows := exam.canonical_rows(raw), exam.fit_preparation(rows))
+    codes = {r.record_id: r.Parental_Education_Level for r in whole.collect()}
+    few = rows.filter("Parental_Education_Level <> 'College' and Distance_from_Home <> 'Far'")
+    encoded = exam.encode(few, exam.fit_preparation(few))
+    assert encoded.columns == whole.columns and len(whole.columns) == 26
+    found = {r.record_id: r.Parental_Education_Level for r in encoded.collect()}
+    assert found and set(found.values()) == {1, 2} and all(codes[k] == v for k, v in found.items())
+    none = exam.encode(rows.limit(0), exam.fit_preparation(rows.limit(0)))
+    assert none.columns == whole.columns and none.count() == 0
