@@ -1,27 +1,34 @@
 """Exact nearest vectors by inner product, from sorted lists.
 
-Every dimension of a block of vectors is a list sorted by value. A query
-reads its lists from the favourable end, all to the same depth. What it has
-not read of a vector lies between the list's last value and the value at that
-depth, which bounds the vector's score from both sides. Vectors whose upper
-bound is under the k-th lower bound can't qualify. Once few are left, their
-scores are added up in full; the other queries read on.
-
-Blocks of queries meet blocks of vectors, so a task holds two blocks whatever
-the size of the tables.
+Every dimension of a block of vectors is a list sorted by value. A query reads
+all its lists in step, each from the end that suits the sign of its component,
+and looks nothing up elsewhere. A vector's lower bound takes the list's last
+value for each component not read yet; its upper bound takes the value that the
+list has been read down to. Every entry read replaces one such guess. Vectors
+whose upper bound is under the k-th lower bound can't qualify; reading stops
+once only few others are left, and their final scores are worked out.
+
+Vectors stay where they are, and queries pass by them in blocks of bounded size.
+A task carries each query's best scores from one block of vectors to the next,
+so that most later vectors are ruled out early.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK = 8192  # vectors of a block
-QUERY_BLOCK = 1024  # queries of a block
-DEPTHS = (0.5, 0.8, 1.0)  # shares of the lists read before each test
-FEW = 8  # a query's scores are resolved once FEW * k vectors are left
+from sparkfolio.session import materialize
+
+QUERIES = 16_384  # queries that pass by the vectors at once
+BLOCK = 2500  # vectors of a block; its lists fit a processor's cache
+STEPS = 8  # tests on the way down the lists
+FEW = 8  # reading stops once FEW * k vectors are left
 
 PAIRS = "query_id long, vec_id long, score long"
 
@@ -37,37 +44,61 @@ def usable(vector: Column) -> Column:
     return F.coalesce(fine, F.lit(False))
 
 
-def best_in_block(q_ids: np.ndarray, q: np.ndarray, ids: np.ndarray, x: np.ndarray, k: int) -> pd.DataFrame:
-    """The k best vectors of ``x`` for each row of ``q``, by score and then
-    smaller id, never the query itself."""
-    n, lists = len(x), np.sort(x, axis=0)
-    up, down = np.maximum(q, 0), np.minimum(q, 0)
-    own = {v: i for i, v in enumerate(ids.tolist())}
-    open_queries, out = np.arange(len(q)), []
-    for share in DEPTHS:
-        depth = min(n, max(1, int(np.ceil(share * n))))
-        high, low = lists[n - depth], lists[depth - 1]  # the values at that depth from either end
-        last = depth == n
-        a, b = up[open_queries], down[open_queries]
-        # Read from the top where the query is positive, from the bottom where it is negative.
-        upper = a @ np.maximum(x, high).T + b @ np.minimum(x, low).T
-        lower = upper if last else a @ np.where(x >= high, x, lists[0]).T + b @ np.where(x <= low, x, lists[-1]).T
-        for row, i in enumerate(open_queries):
-            if (j := own.get(int(q_ids[i]))) is not None:
-                upper[row, j] = lower[row, j] = -np.inf
-        keep = min(k, n)
-        bar = np.partition(lower, n - keep, axis=1)[:, n - keep]
-        left = (upper >= bar[:, None]) & (upper > -np.inf)
-        done = np.ones(len(left), bool) if last else left.sum(axis=1) <= FEW * k
-        for row in np.flatnonzero(done):
-            i, at = open_queries[row], np.flatnonzero(left[row])
-            score = x[at] @ q[i]
-            best = np.lexsort((ids[at], -score))[:k]
-            out.append(pd.DataFrame({"query_id": q_ids[i], "vec_id": ids[at][best], "score": score[best].astype("int64")}))
-        open_queries = open_queries[~done]
-        if not len(open_queries):
-            break
-    return pd.concat(out) if out else pd.DataFrame({c: pd.Series(dtype="int64") for c in ("query_id", "vec_id", "score")})
+class SortedLists:
+    """A block of vectors as one sorted list per dimension."""
+
+    def __init__(self, ids: np.ndarray, x: np.ndarray):
+        self.ids, self.x = ids, x
+        self.rows = np.argsort(x, axis=0, kind="stable")  # of each list's entries, by rising value
+        self.values = np.take_along_axis(x, self.rows, axis=0)
+        self.places = np.empty(x.shape, "int32")  # where each vector stands in each list
+        np.put_along_axis(self.places, self.rows, np.arange(len(x), dtype="int32")[:, None], axis=0)
+
+    def best(self, q_id: int, q: np.ndarray, k: int, bar: float = -np.inf) -> tuple[np.ndarray, np.ndarray, int]:
+        """Ids and scores of the vectors that may be among the ``k`` best for
+        ``q``, without those named ``q_id`` and those scoring under ``bar``,
+        and the number of list entries read."""
+        n, used = len(self.x), np.flatnonzero(q)
+        q, rising = q[used], q[used] < 0
+        last = q * np.where(rising, self.values[-1, used], self.values[0, used])
+        lower = np.full(n, last.sum())
+        lower[self.ids == q_id] = -np.inf
+        left, depth = np.flatnonzero(lower > -np.inf), 0
+        while depth < n and len(used) and len(left) > FEW * k:
+            to = min(n, depth + max(1, -(-n // STEPS)))
+            up, down = slice(depth, to), slice(n - to, n - depth)
+            rows = np.where(rising, self.rows[up, used], self.rows[down, used][::-1])
+            values = q * np.where(rising, self.values[up, used], self.values[down, used][::-1])
+            lower += np.bincount(rows.ravel(), (values - last).ravel(), n)
+            depth, guess = to, values[-1] - last  # what an unread component may add
+            bar = max(bar, np.partition(lower, n - min(k, n))[n - min(k, n)])
+            if values[-1].sum() < bar:  # else even a vector that no list has shown yet may qualify
+                left = left[lower[left] + guess.sum() >= bar]
+                places = self.places[left]
+                unread = np.where(rising, places[:, used] >= depth, places[:, used] < n - depth)
+                left = left[lower[left] + unread @ guess >= bar]
+        return self.ids[left], self.x[np.ix_(left, used)] @ q, depth * len(used)
+
+
+def best_of_task(batches: Iterator[pd.DataFrame], queries: dict[int, tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[pd.DataFrame]:
+    """The ``k`` best of the task's vectors for each query. ``queries`` has ids
+    and vectors by vector length."""
+    nothing = (np.empty(0, "int64"), np.empty(0))
+    found = {size: [nothing] * len(ids) for size, (ids, _) in queries.items()}
+    for batch in batches:
+        for (size, _), rows in batch.groupby(["size", np.arange(len(batch)) // BLOCK]):
+            if size not in queries:
+                continue
+            lists = SortedLists(rows["id"].to_numpy(), np.stack(rows["x"].to_numpy()).astype("float64"))  # whole numbers, exact below 2**53
+            for i, (q_id, q) in enumerate(zip(*queries[size])):
+                ids, scores = found[size][i]
+                more_ids, more, _ = lists.best(q_id, q, k, scores[-1] if len(scores) == k else -np.inf)
+                ids, scores = np.concatenate([ids, more_ids]), np.concatenate([scores, more])
+                order = np.lexsort((ids, -scores))[:k]
+                found[size][i] = ids[order], scores[order]
+    for size, (q_ids, _) in queries.items():
+        ids, scores = (np.concatenate(part) for part in zip(*found[size]))
+        yield pd.DataFrame({"query_id": np.repeat(q_ids, [len(i) for i, _ in found[size]]), "vec_id": ids, "score": scores.astype("int64")})
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024,
@@ -76,31 +107,30 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, scale:
     rounded down to 1/``scale``: query_id, rank (from 1), vec_id, score.
 
     Both tables have ``key`` and ``vector``. Ties go to the smaller id. A
-    query never finds the row with its own id. Rows without an id, a vector,
+    query never finds rows with its own id. Rows without an id, a vector,
     or with a null or non-finite component take no part, and only vectors of
-    equal length meet. Fewer than ``k`` candidates give fewer rows.
+    equal length meet. Fewer than ``k`` candidates give fewer rows. A repeated
+    vector is found as often as it is there; of several queries with one id,
+    one takes part.
     """
     def prepared(df: DataFrame) -> DataFrame:
         return (df.filter(F.col(key).isNotNull() & usable(F.col(vector)))
                 .select(F.col(key).cast("long").alias("id"), whole_components(F.col(vector), scale).alias("x"))
-                .withColumn("size", F.size("x")))
-
-    x, q = prepared(vectors), prepared(queries)
-    blocks = max(1, -(-vectors.count() // BLOCK))
-    query_blocks = max(1, -(-queries.count() // QUERY_BLOCK))
-    block = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    x = x.withColumn("block", block(blocks)).withColumn("query_block", every(query_blocks))
-    q = q.withColumn("query_block", block(query_blocks)).withColumn("block", every(blocks))
-    keys = ["size", "query_block", "block"]
-
-    def best(queries_in: pd.DataFrame, vectors_in: pd.DataFrame) -> pd.DataFrame:
-        if queries_in.empty or vectors_in.empty or not vectors_in["size"].iloc[0]:
-            return pd.DataFrame({c: pd.Series(dtype="int64") for c in ("query_id", "vec_id", "score")})
-        dense = lambda df: np.stack(df["x"].to_numpy()).astype("float64")  # whole numbers, exact below 2**53
-        return best_in_block(queries_in["id"].to_numpy(), dense(queries_in), vectors_in["id"].to_numpy(), dense(vectors_in), k)
-
-    found = q.groupBy(*keys).cogroup(x.groupBy(*keys)).applyInPandas(best, PAIRS)
+                .withColumn("size", F.size("x")).filter("size > 0"))
+
+    x = prepared(vectors)
+    q = prepared(queries).groupBy("id").agg(F.min(F.struct("size", "x")).alias("row")).select("id", "row.*")
+    blocks = max(1, -(-queries.count() * 5 // (4 * QUERIES)))  # hashing fills some blocks more than others
+    q = materialize(q.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")), "queries")
+
+    def pass_by(block: int) -> DataFrame:
+        local = q.filter(F.col("block") == block).toPandas()  # about QUERIES rows
+        by_size = {n: (rows["id"].to_numpy(), np.stack(rows["x"].to_numpy()).astype("float64")) for n, rows in local.groupby("size")}
+        shared = x.sparkSession.sparkContext.broadcast(by_size)
+        found = materialize(x.mapInPandas(lambda batches: best_of_task(batches, shared.value, k), PAIRS), "nearest")
+        shared.unpersist()
+        return found
+
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    return (reduce(DataFrame.union, map(pass_by, range(blocks))).withColumn("rank", F.row_number().over(order))
+            .filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
