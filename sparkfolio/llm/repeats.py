@@ -35,6 +35,9 @@ SORTED = 1 << 18  # windows sorted at once
 CROWDED = 4096  # occurrences from which an anchor's windows meet one by one; sorted together, each may take 20 KB
 BROADCAST = 4_000_000  # repeated anchors that are sent to all tasks (8 bytes each); more are joined
 
+FREQUENT = 1000  # a text that fills more than one in FREQUENT rows is dealt out
+DEALS = 256  # parts that its copies are dealt to
+
 SEGMENT = "anchor long, segment binary, windows int, last int, copies int, digest binary, start long, end long"
 SPAN = "digest binary, start long, end long"
 
@@ -307,6 +310,23 @@ def without_spans(text: Column, spans: Column) -> Column:
     return cut(text, spans)
 
 
+def with_spans(rows: DataFrame, spans: DataFrame, least: int) -> DataFrame:
+    """``rows`` with the spans of their text, which are listed by its digest.
+
+    The copies of a frequent text would all meet in one task, as would null
+    and empty texts. Texts too short to have spans are dealt out as they
+    come, and so are copies of frequent ones, whose spans go to every part.
+    """
+    long = F.octet_length("text") >= least
+    frequent = materialize(rows.filter(long).groupBy("digest").count().filter(F.col("count") * FREQUENT > rows.count())
+                           .select("digest", F.lit(True).alias("frequent")), "frequent")  # FREQUENT rows at most
+    deal = F.when(~long | F.col("frequent"), F.monotonically_increasing_id() % DEALS).otherwise(0).cast("int")
+    every = F.when(F.col("frequent"), F.sequence(F.lit(0), F.lit(DEALS - 1))).otherwise(F.array(F.lit(0)))
+    dealt = lambda df, part: df.join(F.broadcast(frequent), "digest", "left").withColumn("deal", part).drop("frequent")
+    listed = spans.groupBy("digest").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    return dealt(rows, deal).join(dealt(listed, F.explode(every)), ["digest", "deal"], "left")
+
+
 def remove_repeats(docs: DataFrame, least: int = LEAST, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Each document without the bytes that lie in a string of ``least``
     bytes which also starts anywhere else, in any document: ``key``, n_bytes,
@@ -326,9 +346,7 @@ def remove_repeats(docs: DataFrame, least: int = LEAST, key: str = "doc_id", tex
     else:
         segments = cut_segments(with_anchors(texts, repeated.select("anchor"), least), None, crowded, least)
     spans = materialize(repeated_spans(segments, least), "spans")
-    # Equal texts have equal spans, so a digest stands for all its documents.
-    listed = spans.groupBy("digest").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return (rows.join(listed, "digest", "left").withColumn("cut", without_spans(F.col("text"), F.col("spans")))
+    return (with_spans(rows, spans, least).withColumn("cut", without_spans(F.col("text"), F.col("spans")))
             .select(key, F.octet_length("text").cast("long").alias("n_bytes"),
                     (F.octet_length("text") - F.octet_length("cut.kept")).cast("long").alias("n_removed"), "cut.removed", "cut.kept"))
 

@@ -81,3 +81,20 @@ def test_passage_in_many_surroundings_is_spread(spark, monkeypatch):
     monkeypatch.setattr(repeats, "CROWDED", 500)
     assert repeats.remove_repeats(docs).filter("n_removed between 400 and 430").count() == 5000
     assert most[0] < 500
+
+
+def test_copies_are_dealt_out(spark):
+    from pyspark.sql import functions as F
+    texts = ["same " * 50] * 2000 + [None, ""] * 500 + [f"text {i} " * 30 for i in range(1000)]
+    rows = spark.createDataFrame([(i, t or "") for i, t in enumerate(texts)], "doc_id long, text string").withColumn("digest", F.unhex(F.md5("text")))
+    spans = rows.filter("doc_id in (0, 3000)").select("digest", F.lit(1).cast("long").alias("start"), F.lit(9).cast("long").alias("end"))
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")}
+    for k, v in zip(before, ("-1", "false", "16")):
+        spark.conf.set(k, v)
+    found = repeats.with_spans(rows, spans, 200).withColumn("task", F.spark_partition_id())
+    tasks = found.groupBy("task").count().collect()
+    assert sorted(r.doc_id for r in found.filter("spans is not null").collect()) == [*range(2000), 3000]
+    assert found.count() == len(texts)
+    for k, v in before.items():
+        spark.conf.set(k, v)
+    assert max(r["count"] for r in tasks) < 3 * len(texts) / 16
