@@ -11,8 +11,6 @@ exact).
 
 from __future__ import annotations
 
-import datetime as dt
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -306,6 +304,33 @@ def exact_quantiles(df: DataFrame, col: str, probs: list[float], buckets: int |
     return [value[low] + (value[min(low + 1, n - 1)] - value[low]) * (p * (n - 1) - low) for p, low in zip(probs, lows)]
 
 
+def grouped_quantiles(df: DataFrame, group: list[str], col: str, probs: list[float], buckets: int | None = None) -> DataFrame:
+    """Linearly interpolated quantiles of ``col`` in every group at once,
+    exactly: the group's columns and ``quantiles``, an array as long as
+    ``probs``. Nulls are left out.
+
+    Values are counted per group and put in order within value ranges, so a
+    large group is dealt out to as many tasks as it has ranges; the counts of
+    the ranges below give each range's first position.
+    """
+    x = F.col(col).cast("double").alias("_x")
+    counted = materialize(df.select(*group, x).filter(F.col("_x").isNotNull()).groupBy(*group, "_x").agg(F.count("*").alias("_n")), "value-counts")
+    buckets = buckets or 1 + counted.count() // VALUES_IN_ORDER
+    ranged = value_bucket(counted, "_x", "_b", buckets, rel_err=1 / (4 * buckets))
+    of_group = Window.partitionBy(*group)
+    held = ranged.groupBy(*group, "_b").agg(F.sum("_n").alias("_held")).select(  # one row per group and range
+        *group, "_b", F.sum("_held").over(of_group).alias("_total"),
+        (F.sum("_held").over(of_group.orderBy("_b")) - F.col("_held")).alias("_before"))
+    up_to = F.col("_before") + F.sum("_n").over(Window.partitionBy(*group, "_b").orderBy("_x"))
+    ordered = ranged.join(held, [*group, "_b"]).withColumn("_up_to", up_to)
+    wanted = [F.lit(float(p)) * (F.col("_total") - 1) for p in probs]  # positions from 0
+    at = lambda position: F.min(F.when(F.col("_up_to") > F.least(position, F.col("_total") - 1), F.col("_x")))
+    ends = ordered.groupBy(*group).agg(F.first("_total").alias("_total"), *(at(F.floor(w)).alias(f"_low{i}") for i, w in enumerate(wanted)),
+                                       *(at(F.floor(w) + 1).alias(f"_high{i}") for i, w in enumerate(wanted)))
+    between = [F.col(f"_low{i}") + (F.col(f"_high{i}") - F.col(f"_low{i}")) * (w - F.floor(w)) for i, w in enumerate(wanted)]
+    return ends.select(*group, F.array(*between).alias("quantiles"))
+
+
 # --- RFM -----------------------------------------------------------------
 
 RFM_SEGMENTS = ["VIP", "Potential", "Dormant", "At risk", "Other"]
@@ -350,26 +375,45 @@ def rfm_scores(rfm: DataFrame, probs: tuple[float, ...] = (0.2, 0.4, 0.6, 0.8))
         "patron_id", "recency_days", "frequency", "monetary_vnd", "r_score", "f_score", "m_score", "segment")
 
 
-def rfm_segment_moves(fact: DataFrame) -> DataFrame:
-    """Patrons by month and by their segments in the previous and this month,
-    with their sales in the month.
+def monthly_rfm(fact: DataFrame) -> DataFrame:
+    """The RFM measures of each patron at the end of every month from their
+    first one on, with ``sales_vnd``, their sales in that month.
 
-    Segments are worked out anew for each month from all sales up to its end,
-    so the number of passes follows the calendar and not the number of rows.
+    Months are those with sales. Lines are added up once per patron and month;
+    later months build on the sums before them. All lines of a receipt share
+    their time.
     """
-    lines = materialize(with_month(fact.filter(F.col("patron_id").isNotNull())).select(
-        "patron_id", "receipt_id", "ordered_at", "sales_vnd", "month"), "patron-sales")
-    months = sorted(r[0] for r in lines.select("month").distinct().collect())
-    ends = [(m.replace(day=28) + dt.timedelta(days=4)).replace(day=1) for m in months]
-    scored = [rfm_scores(materialize(rfm_metrics(lines.filter(F.col("month") <= F.lit(m)), end), "rfm"))
-              .select(F.lit(m).alias("month"), "patron_id", "segment") for m, end in zip(months, ends)]
-    empty = lines.select("month", "patron_id", F.lit("").alias("segment")).limit(0)
+    lines = with_month(fact.filter(F.col("patron_id").isNotNull())).withColumn("_d", canon.utc_date(F.col("ordered_at")))
+    monthly = materialize(lines.groupBy("patron_id", "month").agg(
+        F.max("_d").alias("_last"), F.count_distinct("receipt_id").alias("_receipts"), F.sum("sales_vnd").alias("_sales")), "patron-months")
+    months = sorted(r[0] for r in monthly.select("month").distinct().collect())  # as long as the calendar
+    so_far = Window.partitionBy("patron_id").orderBy("month")
+    until = F.lead("month").over(so_far)
+    sums = monthly.select("patron_id", F.col("month").alias("_from"), until.alias("_until"), "_sales", F.max("_last").over(so_far).alias("_last"),
+                          F.sum("_receipts").over(so_far).alias("frequency"), F.sum("_sales").over(so_far).alias("monetary_vnd"))
+    calendar = F.array(*map(F.lit, months)).cast("array<date>")
+    covered = F.filter(calendar, lambda m: (m >= F.col("_from")) & (F.col("_until").isNull() | (m < F.col("_until"))))
+    return sums.withColumn("month", F.explode(covered)).select(
+        "month", "patron_id", F.datediff(F.add_months("month", 1), "_last").alias("recency_days"), "frequency", "monetary_vnd",
+        F.when(F.col("month") == F.col("_from"), F.col("_sales")).otherwise(0).alias("sales_vnd"))
+
+
+def rfm_segment_moves(fact: DataFrame, probs: tuple[float, ...] = (0.2, 0.4, 0.6, 0.8)) -> DataFrame:
+    """Patrons by month and by their segments in the previous and this month,
+    with their sales in the month. Scores are worked out anew for each month
+    from all sales up to its end."""
+    measures = ["recency_days", "frequency", "monetary_vnd"]
+    rfm = materialize(monthly_rfm(fact), "monthly-rfm")
+    values = rfm.unpivot("month", measures, "measure", "value")
+    cuts = grouped_quantiles(values, ["month", "measure"], "value", list(probs)).groupBy("month").agg(
+        F.map_from_entries(F.collect_list(F.struct("measure", "quantiles"))).alias("_cuts"))  # three per month
+    below = lambda c: F.size(F.filter(F.col("_cuts")[c], lambda cut: cut < F.col(c)))
+    scored = rfm.join(F.broadcast(cuts), "month").withColumns(  # one row per month
+        {"r_score": 5 - below("recency_days"), "f_score": 1 + below("frequency"), "m_score": 1 + below("monetary_vnd")})
     before = F.lag("segment").over(Window.partitionBy("patron_id").orderBy("month"))
-    moves = reduce(DataFrame.union, scored, empty).withColumn("from_segment", F.coalesce(before, F.lit("New")))
-    sales = lines.groupBy("month", "patron_id").agg(F.sum("sales_vnd").alias("sales_vnd"))
-    return (moves.join(sales, ["month", "patron_id"], "left")
+    return (scored.withColumn("segment", rfm_segment()).withColumn("from_segment", F.coalesce(before, F.lit("New")))
             .groupBy("month", "from_segment", F.col("segment").alias("to_segment"))
-            .agg(F.count("*").alias("patrons"), F.coalesce(F.sum("sales_vnd"), F.lit(0)).alias("sales_vnd")))
+            .agg(F.count("*").alias("patrons"), F.sum("sales_vnd").cast("bigint").alias("sales_vnd")))
 
 
 def rfm_segment_summary(scores: DataFrame) -> DataFrame:

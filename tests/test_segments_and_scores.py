@@ -1,6 +1,7 @@
 import datetime as dt
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,6 +34,16 @@ def test_segment_moves_add_up(spark):
     assert last == {r.segment: r["count"] for r in scores.groupBy("segment").count().collect()}
 
 
+@pytest.mark.parametrize("buckets", [None, 5])
+def test_grouped_quantiles(spark, buckets):
+    rng = np.random.default_rng(2)
+    groups = {"one": [7.0], "two": [3.0, 4.0], "ties": [1.0] * 40 + [2.0] * 3, "many": rng.integers(0, 60, 500).astype(float).tolist()}
+    df = spark.createDataFrame([(g, v) for g, values in groups.items() for v in [*values, None]], "g string, v double")
+    probs = [0.0, 0.2, 0.5, 0.8, 1.0]
+    found = {r.g: r.quantiles for r in retail.grouped_quantiles(df, ["g"], "v", probs, buckets).collect()}
+    assert found == {g: pytest.approx(np.quantile(values, probs)) for g, values in groups.items()}
+
+
 def test_saved_models_score_like_fitted_ones(spark, data_root, scratch):
     base = os.path.join(data_root, "sf0.001")
     ctx = exam.context(spark, base)
