@@ -176,7 +176,8 @@ def abandoned_carts(events: DataFrame) -> DataFrame:
     and when the user paid afterwards, in any session.
 
     ``events`` has canonical steps, product_id and price. The next payment is
-    found in one ordered pass over each user's carts and payments.
+    looked for on the same day, and else among the first payments of the
+    user's later days, so that a user with very many events is dealt out.
     """
     ev = dedup_events(events)
     added = F.col("step") == "AddToCart"
@@ -188,9 +189,13 @@ def abandoned_carts(events: DataFrame) -> DataFrame:
     ).filter("added_at is not null and _paid = 0")
     payments = ev.filter("step = 'Payment'").select("user_id", F.col("event_ts").alias("at"), F.col("event_ts").alias("paid")).distinct()
     wanted = carts.select("user_id", F.col("added_at").alias("at"), F.lit(None).cast("timestamp").alias("paid")).distinct()
-    later = Window.partitionBy("user_id").orderBy(F.unix_micros("at").desc()).rangeBetween(Window.unboundedPreceding, -1)
-    follow = (payments.union(wanted).withColumn("paid_later_at", F.min("paid").over(later)).filter("paid is null")
-              .select("user_id", F.col("at").alias("added_at"), "paid_later_at"))
+    both = payments.union(wanted).withColumn("_day", canon.utc_date(F.col("at")))
+    same_day = Window.partitionBy("user_id", "_day").orderBy(F.unix_micros("at").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    later_days = Window.partitionBy("user_id").orderBy("_day").rowsBetween(1, Window.unboundedFollowing)
+    days = both.groupBy("user_id", "_day").agg(F.min("paid").alias("_first")).select(
+        "user_id", "_day", F.min("_first").over(later_days).alias("_next"))
+    follow = (both.withColumn("_same", F.min("paid").over(same_day)).filter("paid is null").join(days, ["user_id", "_day"])
+              .select("user_id", F.col("at").alias("added_at"), F.coalesce("_same", "_next").alias("paid_later_at")))
     return carts.join(follow, ["user_id", "added_at"], "left").select(
         "session_id", "user_id", F.when(F.col("_checkouts") > 0, "Checkout").otherwise("AddToCart").alias("last_step"),
         "added_at", "product_ids", "cart_vnd", "paid_later_at")

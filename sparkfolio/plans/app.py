@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkfolio.operators import funnel, retail
+from sparkfolio.operators import campaigns, funnel, retail
+from sparkfolio.plans.retail import sales_lines
 from sparkfolio.sources.tables import Tables
 from sparkfolio.streaming.jobs import clean_events
 
@@ -30,6 +31,12 @@ def abandoned_carts(spark: SparkSession, base: str) -> DataFrame:
     return funnel.abandoned_carts(clean_events(Tables(spark, base).app_events))
 
 
+def view_to_purchase(spark: SparkSession, base: str) -> DataFrame:
+    """Products viewed in the app and bought within a week."""
+    t = Tables(spark, base)
+    return campaigns.view_to_purchase(clean_events(t.app_events), sales_lines(spark, base), t.products)
+
+
 def conversion_kpis(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return funnel.conversion_kpis(t.patrons, t.app_events)

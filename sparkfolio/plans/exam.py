@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkfolio.functions.canon import levels_lookup
-from sparkfolio.operators import clean, diagnostics, features, profile, regression
+from sparkfolio.operators import clean, diagnostics, drift, features, profile, regression
 from sparkfolio.session import materialize, scratch_path
 from sparkfolio.sources.tables import EXAM_NUMERIC, read_table, table_path
 
@@ -258,6 +258,13 @@ def exam_describe(spark: SparkSession, base: str) -> DataFrame:
     return profile.describe(load(spark, base), EXAM_NUMERIC)
 
 
+def exam_drift_check(spark: SparkSession, base: str) -> DataFrame:
+    """How far newly arrived exam records differ from the known ones."""
+    old, new = (read_table(spark, base, name).dropDuplicates([KEY]) for name in ("exam_records", "exam_intake"))
+    text = [c for c, kind in old.dtypes if kind == "string" and c != "student_code"]
+    return drift.column_drift(old, new, EXAM_NUMERIC, text)
+
+
 def exam_histogram(spark: SparkSession, base: str) -> DataFrame:
     return profile.histogram(load(spark, base), EXAM_NUMERIC)
 

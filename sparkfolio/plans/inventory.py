@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkfolio.operators import inventory
+from sparkfolio.operators import costing, inventory
 from sparkfolio.plans.publish import write_table
 from sparkfolio.session import materialize, scratch_path
 from sparkfolio.sources.tables import Tables
@@ -76,6 +76,12 @@ def receivables_ageing(spark: SparkSession, base: str, as_of: str = "2025-12-01T
     return inventory.receivables(_bills(t), t.gold_customers, t.gold_payments, as_of)
 
 
+def gold_sale_profit(spark: SparkSession, base: str) -> DataFrame:
+    """Gross profit of each gold sale, costing the oldest stock first."""
+    t = Tables(spark, base)
+    return costing.sale_profit(t.stock_moves, t.item_snapshots)
+
+
 def stock_negative_balances(spark: SparkSession, base: str) -> DataFrame:
     """Items whose stock goes below zero, with the move that does it first."""
     return inventory.negative_balances(inventory.ledger(Tables(spark, base).stock_moves))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfolio.functions import canon
-from sparkfolio.operators import retail
+from sparkfolio.operators import campaigns, forecast, retail
 from sparkfolio.plans.publish import committed_versions, publish, read_published, write_table
 from sparkfolio.session import materialize
 from sparkfolio.sources.tables import Tables
@@ -41,6 +41,19 @@ def product_pairs(spark: SparkSession, base: str) -> DataFrame:
     return retail.product_pairs(sales_lines(spark, base))
 
 
+def sales_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Expected sales of each shop in the next four weeks, with a back-test."""
+    return forecast.forecast_sales(sales_lines(spark, base))
+
+
+def campaign_list(spark: SparkSession, base: str) -> DataFrame:
+    """Whom to contact in each segment's campaign, and what to offer."""
+    t = Tables(spark, base)
+    fact = materialize(sales_lines(spark, base), "sales-lines")
+    scores = retail.rfm_scores(materialize(retail.rfm_metrics(fact), "rfm"))
+    return campaigns.campaign_list(scores, fact, retail.clean_patrons(t.patrons), t.products)
+
+
 def sales_fact_build(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Build the fact, write it (by month) and the line quarantine, and
     return the written fact."""
