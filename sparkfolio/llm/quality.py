@@ -129,9 +129,9 @@ def log_weight(text: Column, weights: dict[int, float]) -> Column:
     return weigh(text)
 
 
-def gumbel(key: Column, seed: int) -> Column:
-    """Gumbel noise that depends on the key and the seed only."""
-    u = (F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 11).cast("double") + 0.5) / float(1 << 53)
+def gumbel(seed: int, *row: Column) -> Column:
+    """Gumbel noise that depends on the row's columns and the seed only."""
+    u = (F.shiftrightunsigned(F.xxhash64(*row, F.lit(seed)), 11).cast("double") + 0.5) / float(1 << 53)
     return -F.log(-F.log(u))
 
 
@@ -144,12 +144,13 @@ def select_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     ``most_labelled`` of its rows that name a document are used; n-gram
     counts of the raw model cover all documents. Null and empty texts have
     log weight 0 and are drawn like others. Without labelled good documents
-    everything is kept. Reruns draw the same rows.
+    everything is kept. Reruns draw the same rows. Only rows equal in key and
+    text share their noise, so texts without a key are drawn one by one.
     """
     picked = materialize(labelled_ids(labels, key, most_labelled), "labelled")
     weights = ngram_weights(docs, picked, key, text)
     weighed = lambda df: df.withColumn("log_weight", log_weight(F.col(text), weights)).withColumn(
-        "noisy_weight", F.col("log_weight") + gumbel(F.col(key), SEED))
+        "noisy_weight", F.col("log_weight") + gumbel(SEED, F.col(key), F.col(text)))
     good = docs.select(key, text).join(F.broadcast(picked.filter("good")), F.col(key) == F.col("labelled"))
     cut = weighed(good).agg(F.percentile("noisy_weight", F.lit(1 - good_kept))).first()[0]
     return weighed(docs).filter(F.col("noisy_weight") >= F.lit(float("-inf") if cut is None else cut))

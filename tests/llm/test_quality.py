@@ -69,3 +69,11 @@ def test_odd_rows(spark):
     some = spark.createDataFrame([(None, 1, 0), (2, 1, None), (2, 1, 0), (1, None, 1)], none.schema)
     assert select_quality(docs, some).count() >= 1
     assert select_quality(docs.limit(0), some).count() == 0
+
+
+def test_rows_without_id_are_drawn_one_by_one(spark):
+    rng, words = random.Random(2), "one two three four five six seven eight".split()  # in ever new order
+    docs = spark.createDataFrame([(i if i < 300 else None, " ".join(rng.sample(words, 8))) for i in range(900)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(300)], "doc_id long, quality int, toxic int")
+    kept = select_quality(docs, labels, good_kept=0.5).filter("doc_id is null")
+    assert 200 < kept.count() < 400
