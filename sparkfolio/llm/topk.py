@@ -45,38 +45,37 @@ def usable(vector: Column) -> Column:
 
 
 class SortedLists:
-    """A block of vectors as one sorted list per dimension."""
+    """A block of vectors as sorted lists: one per dimension from its low end
+    on, then one per dimension from its high end on."""
 
     def __init__(self, ids: np.ndarray, x: np.ndarray):
         self.ids, self.x = ids, x
-        self.rows = np.argsort(x, axis=0, kind="stable")  # of each list's entries, by rising value
-        self.values = np.take_along_axis(x, self.rows, axis=0)
-        self.places = np.empty(x.shape, "int32")  # where each vector stands in each list
-        np.put_along_axis(self.places, self.rows, np.arange(len(x), dtype="int32")[:, None], axis=0)
+        rising = np.argsort(x.T, axis=1, kind="stable")
+        self.rows = np.concatenate([rising, rising[:, ::-1]])  # the vector of each entry
+        self.values = np.take_along_axis(np.concatenate([x.T, x.T]), self.rows, axis=1)
+        self.places = np.empty(self.rows.shape, "int32")  # where each vector stands in each list
+        np.put_along_axis(self.places, self.rows, np.arange(len(x), dtype="int32")[None], axis=1)
 
     def best(self, q_id: int, q: np.ndarray, k: int, bar: float = -np.inf) -> tuple[np.ndarray, np.ndarray, int]:
         """Ids and scores of the vectors that may be among the ``k`` best for
         ``q``, without those named ``q_id`` and those scoring under ``bar``,
         and the number of list entries read."""
         n, used = len(self.x), np.flatnonzero(q)
-        q, rising = q[used], q[used] < 0
-        last = q * np.where(rising, self.values[-1, used], self.values[0, used])
+        lists = used + np.where(q[used] > 0, len(q), 0)
+        q = q[used]
+        last = q * self.values[lists, -1]
         lower = np.full(n, last.sum())
         lower[self.ids == q_id] = -np.inf
         left, depth = np.flatnonzero(lower > -np.inf), 0
         while depth < n and len(used) and len(left) > FEW * k:
             to = min(n, depth + max(1, -(-n // STEPS)))
-            up, down = slice(depth, to), slice(n - to, n - depth)
-            rows = np.where(rising, self.rows[up, used], self.rows[down, used][::-1])
-            values = q * np.where(rising, self.values[up, used], self.values[down, used][::-1])
-            lower += np.bincount(rows.ravel(), (values - last).ravel(), n)
-            depth, guess = to, values[-1] - last  # what an unread component may add
+            gains = q[:, None] * self.values[lists, depth:to] - last[:, None]
+            lower += np.bincount(self.rows[lists, depth:to].ravel(), gains.ravel(), n)
+            depth, guess = to, gains[:, -1]  # what an unread component may add
             bar = max(bar, np.partition(lower, n - min(k, n))[n - min(k, n)])
-            if values[-1].sum() < bar:  # else even a vector that no list has shown yet may qualify
+            if (guess + last).sum() < bar:  # else even a vector that no list has shown yet may qualify
                 left = left[lower[left] + guess.sum() >= bar]
-                places = self.places[left]
-                unread = np.where(rising, places[:, used] >= depth, places[:, used] < n - depth)
-                left = left[lower[left] + unread @ guess >= bar]
+                left = left[lower[left] + (guess @ (self.places[lists] >= depth))[left] >= bar]
         return self.ids[left], self.x[np.ix_(left, used)] @ q, depth * len(used)
 
 
