@@ -165,10 +165,12 @@ def buyers_by_tier(clean_patrons: DataFrame, events: DataFrame) -> DataFrame:
 
 def daily_active_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct users (HyperLogLog++) and exact distinct events per UTC day."""
-    ev = events.withColumn("day", canon.utc_date(F.col("event_ts")))
-    return ev.groupBy("day").agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("active_users"),
-        F.count_distinct("event_id").cast("bigint").alias("events"))
+    ev = events.select(canon.utc_date(F.col("event_ts")).alias("day"), "user_id", "event_id")
+    # Apart: in one aggregate, each event would carry a sketch of its own.
+    users = ev.groupBy("day").agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("active_users"))
+    counts = ev.select(F.col("day").alias("_day"), "event_id").distinct().groupBy("_day").agg(
+        F.count("event_id").cast("bigint").alias("events"))
+    return users.join(counts, F.col("day").eqNullSafe(F.col("_day"))).select("day", "active_users", "events")
 
 
 def abandoned_carts(events: DataFrame) -> DataFrame:

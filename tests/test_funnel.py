@@ -73,3 +73,12 @@ def test_user_activity_counts_distinct_events(spark):
         assert r["events"] == sum(1 for x in distinct.values() if x[1] == u)
     depth = _brute(rows, None)
     assert all(got[u]["max_depth"] == depth.get((u, None), 0) for u in got)
+
+
+def test_daily_users_keep_one_sketch_per_day(spark):
+    rows = [(i // 2, i % 7, dt.datetime(2025, 7, 1 + i % 4 // 2, 12)) for i in range(40)]
+    daily = funnel.daily_active_users(spark.createDataFrame(rows, "event_id long, user_id long, event_ts timestamp"))
+    plan = daily._jdf.queryExecution().sparkPlan().toString()
+    assert not [line for line in plan.splitlines() if "approx_count_distinct" in line and "event_id" in line]
+    assert {r.day.day: (r.active_users, r.events) for r in daily.collect()} == {
+        day: (len({u for _, u, t in rows if t.day == day}), len({e for e, _, t in rows if t.day == day})) for day in (1, 2)}
