@@ -11,7 +11,7 @@ of all events (a hot demo account) never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkfolio.functions import canon
@@ -98,14 +98,31 @@ def funnel_by_day(events: DataFrame) -> DataFrame:
     return funnel_counts(reach.filter(F.col("t1").isNotNull()), ["day"]).select("day", "step_no", "step", "users")
 
 
+def depth_after(start: int, steps: Column) -> Column:
+    """Depth after one more stretch of time, if it was ``start`` before.
+    ``steps`` are the stretch's (ts, step_no) in order."""
+    def follow(at: Column, event: Column) -> Column:
+        next_step = (event["step_no"] == at["depth"] + 1) & (at["ts"].isNull() | (event["ts"] > at["ts"]))
+        return F.when(next_step, F.struct(event["step_no"].alias("depth"), event["ts"].alias("ts"))).otherwise(at)
+
+    before = F.struct(F.lit(start).alias("depth"), F.lit(None).cast("timestamp").alias("ts"))
+    return F.aggregate(steps, before, follow, lambda at: at["depth"])
+
+
 def session_depth(events: DataFrame) -> DataFrame:
-    ev = with_step_no(dedup_events(events))
-    stats = ev.groupBy("session_id").agg(
-        F.min("user_id").alias("user_id"), F.min("event_ts").alias("first_ts"),
-        F.max("event_ts").alias("last_ts"), F.count(F.lit(1)).cast("bigint").alias("events"))
-    reach = funnel_reach(ev, ["session_id"])
-    return stats.join(reach, "session_id", "left").select(
-        "session_id", "user_id", "first_ts", "last_ts", "events", depth_column().alias("depth"))
+    """Per session: user, span, events and depth. Each day of a session is
+    reduced to the depth that follows from every depth before it, so a session
+    that goes on for long never lies whole in one task."""
+    ev = with_step_no(dedup_events(events)).withColumn("_day", canon.utc_date(F.col("event_ts")))
+    step = F.when(F.col("step_no").isNotNull(), F.struct(F.col("event_ts").alias("ts"), "step_no"))
+    days = ev.groupBy("session_id", "_day").agg(
+        F.min("user_id").alias("user_id"), F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts"),
+        F.count(F.lit(1)).alias("events"), F.array_sort(F.collect_set(step)).alias("_steps"))
+    days = days.withColumn("_after", F.array(*[depth_after(k, F.col("_steps")) for k in range(N_STEPS + 1)])).drop("_steps")
+    follow = F.aggregate(F.array_sort(F.collect_list(F.struct("_day", "_after"))), F.lit(0), lambda depth, day: F.get(day["_after"], depth))
+    return days.groupBy("session_id").agg(
+        F.min("user_id").alias("user_id"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
+        F.sum("events").cast("bigint").alias("events"), follow.cast("int").alias("depth"))
 
 
 def user_activity(events: DataFrame) -> DataFrame:

@@ -82,3 +82,17 @@ def test_daily_users_keep_one_sketch_per_day(spark):
     assert not [line for line in plan.splitlines() if "approx_count_distinct" in line and "event_id" in line]
     assert {r.day.day: (r.active_users, r.events) for r in daily.collect()} == {
         day: (len({u for _, u, t in rows if t.day == day}), len({e for e, _, t in rows if t.day == day})) for day in (1, 2)}
+
+
+def test_session_depth_over_days_without_joins(spark):
+    rng = random.Random(4)
+    steps = ["Login", "view_product", "AddToCart", "Checkout", "Payment", "Logout"]
+    rows = [(i, i % 5, f"s{rng.randrange(60)}", rng.choice(steps), dt.datetime(2025, 7, 1, 20) + dt.timedelta(hours=rng.randrange(12)))
+            for i in range(700)]
+    events = spark.createDataFrame(rows, "event_id long, user_id long, session_id string, step string, event_ts timestamp")
+    found = funnel.session_depth(events)
+    assert "Join" not in found._jdf.queryExecution().toString()
+    reach = funnel.funnel_reach(funnel.with_step_no(events), ["session_id"])
+    want = {r.session_id: r.depth for r in reach.select("session_id", funnel.depth_column().alias("depth")).collect()}
+    depths = {r.session_id: r.depth for r in found.collect()}
+    assert {s: d for s, d in depths.items() if d} == {s: d for s, d in want.items() if d} and len(set(depths.values())) > 3
