@@ -135,7 +135,8 @@ class ExamContext:
 
     @cached_property
     def rows(self) -> DataFrame:
-        return canonical_rows(self.raw)
+        """Canonical rows, written once because every stage re-reads them."""
+        return materialize(canonical_rows(self.raw), "exam-rows")
 
     @cached_property
     def prep(self) -> Preparation:

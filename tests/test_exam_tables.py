@@ -61,3 +61,10 @@ def test_encoding_does_not_depend_on_the_levels_present(spark, data_root):
     assert found and set(found.values()) == {1, 2} and all(codes[k] == v for k, v in found.items())
     none = exam.encode(rows.limit(0), exam.fit_preparation(rows.limit(0)))
     assert none.columns == whole.columns and none.count() == 0
+
+
+def test_stages_share_the_canonical_rows(spark):
+    from sparkfolio.plans import exam
+    from sparkfolio.sources.tables import EXAM_SCHEMA
+    context = exam.ExamContext(spark, spark.createDataFrame([], EXAM_SCHEMA))
+    assert "Exchange" not in context.encoded._jdf.queryExecution().toString()
