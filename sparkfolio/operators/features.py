@@ -124,10 +124,15 @@ def scaler_dict(scaler: DataFrame) -> dict[str, tuple[float, float]]:
 # --- polynomial expansion ------------------------------------------------
 
 def polynomial_long(df: DataFrame, key: str, features: list[str], degree: int = 2) -> DataFrame:
-    """(key, term, value) for every monomial of degree 1..degree."""
-    from sparkfolio.operators.regression import term_sql
-    structs = ", ".join(
-        "named_struct('term', '{}', 'value', {})".format(term_name(features, idx).replace("'", "\\'"),
-                                                         term_sql(features, idx))
-        for idx in poly_terms(len(features), degree))
-    return df.select(F.col(key), F.expr(f"explode(array({structs}))").alias("t")).select(key, "t.term", "t.value")
+    """(key, term, value) for every monomial of degree 1..degree.
+
+    Rows meet a small table of terms, which names the factors of each.
+    """
+    places = [f"_f{i}" for i in range(degree)]
+    rows = [(term_name(features, idx), *idx, *[None] * (degree - len(idx))) for idx in poly_terms(len(features), degree)]
+    terms = df.sparkSession.createDataFrame(rows, ", ".join(["term string", *(f"{p} int" for p in places)]))
+    value = F.get("_x", F.col(places[0]))
+    for p in places[1:]:
+        value = value * F.when(F.col(p).isNull(), 1.0).otherwise(F.get("_x", F.col(p)))
+    x = F.array(*[F.col(c).cast("double") for c in features]).alias("_x")
+    return df.select(key, x).crossJoin(F.broadcast(terms)).select(key, "term", value.alias("value"))

@@ -43,3 +43,12 @@ def test_polynomial_term_count(spark):
     df = spark.createDataFrame([(1, 2.0, 3.0)], "k long, a double, b double")
     got = {r["term"]: r["value"] for r in features.polynomial_long(df, "k", ["a", "b"], 2).collect()}
     assert got == {"a": 2.0, "b": 3.0, "a^2": 4.0, "a b": 6.0, "b^2": 9.0}
+
+
+def test_polynomial_terms_come_from_a_table(spark):
+    df = spark.createDataFrame([(1, 2, 3.0), (2, None, 5.0)], "k long, a long, b double")
+    terms = features.polynomial_long(df, "k", ["a", "b"], 3)
+    assert "explode" not in terms._jdf.queryExecution().toString()
+    got = {(r.k, r.term): r.value for r in terms.collect()}
+    assert len(got) == 18 and got[1, "a^2 b"] == 12.0 and got[1, "b^3"] == 27.0
+    assert got[2, "b^2"] == 25.0 and got[2, "a b"] is None and got[2, "a"] is None
